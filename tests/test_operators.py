@@ -100,7 +100,7 @@ def _cells(spark, matrix):
     return spark.createDataFrame(rows, "label int, prediction int, n long")
 
 
-# Published confusion matrices and metrics of the original job's sample run
+# Large confusion matrices with known metric values
 # (accuracy, weighted precision, weighted recall, weighted F1).
 GOLDEN = [
     ([[164748, 923], [29245, 1281]],
