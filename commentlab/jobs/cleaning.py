@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.functions.columns import binarize, topic_label, type_label
+from commentlab.jobs._output import output_path, written
 from commentlab.operators import clean, labels
 from commentlab.plans import prepare
 from commentlab.sources.tables import comment_rows
@@ -16,9 +17,10 @@ def filter_valid_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.filter_valid(comment_rows(spark, data_dir)).select("id", "target", "comment_text")
 
 
-def quarantine_invalid_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected comment rows with the first reason each fails."""
-    return clean.quarantine_invalid(comment_rows(spark, data_dir), keep=["id"])
+def quarantine_invalid_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rejected comment rows with the first reason each fails, written to a quarantine table."""
+    rejected = clean.quarantine_invalid(comment_rows(spark, data_dir), keep=["id"])
+    return written(rejected, output_path(spark, output, "quarantine"))
 
 
 def fill_missing_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,10 @@ def label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_crosstab(_labelled_valid(spark, data_dir))
 
 
-def prepare_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared training table (labels derived, non-toxic class halved)."""
-    return prepare.prepare_comments(comment_rows(spark, data_dir))
+def prepare_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The prepared training table (labels derived, non-toxic class halved), written as Parquet.
+
+    Required columns are checked before any data is read.
+    """
+    prepared = prepare.prepare_comments(comment_rows(spark, data_dir))
+    return written(prepared, output_path(spark, output, "prepared"))

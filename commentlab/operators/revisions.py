@@ -91,3 +91,20 @@ def merge_revisions(comment_rows: DataFrame, revisions: DataFrame) -> DataFrame:
     current = current_rows(comment_rows).withColumn("_present", F.lit(True))
     return apply_revisions(current, revisions).select(
         "id", "comment_text", *SCORE_COLUMNS, "toxicity_annotator_count", "last_revised_at")
+
+
+def merge_in_place(spark, table_root: str, revisions: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Apply revisions to the current version of the table at ``table_root`` and publish
+    the result as its next version; ``initial`` seeds a table with no version yet.
+
+    Merging is idempotent, so rerunning with the same revisions publishes an
+    identical version.
+    """
+    from commentlab.sources import versioned
+    base = versioned.read_current(spark, table_root)
+    if base is None:
+        if initial is None:
+            raise FileNotFoundError(f"no table version under {table_root} and no initial rows given")
+        base = initial
+    merged = merge_revisions(base, revisions)
+    return spark.read.parquet(versioned.publish(merged, table_root))
