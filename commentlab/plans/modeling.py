@@ -48,11 +48,12 @@ def logistic_regression(reg_param: float = 0.01, max_iter: int = MAX_ITER) -> Lo
                               regParam=reg_param, elasticNetParam=0.0)
 
 
-def random_forest(seed: int = SEED, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> RandomForestClassifier:
-    """Random forest: Gini, 32 bins, square-root feature subsets, bootstrap, fixed seed."""
+def random_forest(seed: int = SEED, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
+                  feature_subset: str = "auto") -> RandomForestClassifier:
+    """Random forest: Gini, 32 bins, bootstrap, fixed seed; square-root feature subsets by default."""
     return RandomForestClassifier(featuresCol="features", labelCol=INDEX_COL, numTrees=num_trees,
                                   maxDepth=max_depth, maxBins=32, impurity="gini",
-                                  featureSubsetStrategy="auto", bootstrap=True, seed=seed)
+                                  featureSubsetStrategy=feature_subset, bootstrap=True, seed=seed)
 
 
 def learner(kind: str, **params):

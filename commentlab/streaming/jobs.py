@@ -135,10 +135,16 @@ def ingest_csv_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
         lines = batch.join(names, "file_name", "left_semi")
-        good, bad = csv_lines.ingest(lines)
-        good.write.mode("overwrite").parquet(_join(records_dir, f"batch={batch_id}"))
-        bad.write.mode("overwrite").parquet(_join(quarantine_dir, f"batch={batch_id}"))
-        names.write.mode("overwrite").parquet(_join(registry_dir, f"batch={batch_id}"))
+        # Parse once; the records and the quarantine are both read from it.
+        parsed = csv_lines.parse_records(lines).persist()
+        try:
+            good = parsed.filter(F.col("reason").isNull()).drop("reason")
+            bad = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+            good.write.mode("overwrite").parquet(_join(records_dir, f"batch={batch_id}"))
+            bad.write.mode("overwrite").parquet(_join(quarantine_dir, f"batch={batch_id}"))
+            names.write.mode("overwrite").parquet(_join(registry_dir, f"batch={batch_id}"))
+        finally:
+            parsed.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(ingest_batch), checkpoint)
     return spark.read.parquet(records_dir).drop("batch")
