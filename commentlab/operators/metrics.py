@@ -92,23 +92,27 @@ def weighted_metrics(cells: DataFrame) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score",
-            buckets: int = 1024) -> DataFrame:
-    """Area under the ROC curve of scores in [0, 1], ties counted half, as one row ``auc``.
-
-    Exact Mann-Whitney sum, computed without a single-partition window: rows
-    are first reduced to distinct scores with positive and negative counts
-    (map-side partial aggregation), the score range is cut into ``buckets``
-    value ranges, each range gets the number of negatives below it from a
-    window over the small per-range totals, and a window per range supplies
-    the negatives below each score inside it.
+            partitions: int | None = None) -> DataFrame:
+    """Area under the ROC curve, ties counted half, as one row ``auc``.
+
+    Exact Mann-Whitney sum without a single-partition window: rows are reduced
+    to distinct scores with positive and negative counts (map-side partial
+    aggregation), range-partitioned by score (sampled bounds keep partitions
+    balanced however the scores cluster), each range gets the negatives below
+    it from a window over the per-range totals, and a window inside each range
+    supplies the negatives below each score.
     """
+    spark = scored.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     per_score = (scored.groupBy(F.col(score_col).cast("double").alias("s"))
                  .agg(F.sum(F.col(label_col).cast("long")).alias("pos"),
                       F.sum((1 - F.col(label_col)).cast("long")).alias("neg"))
-                 .withColumn("b", F.least(F.floor(F.col("s") * buckets), F.lit(buckets - 1)).cast("int")))
-    per_bucket = per_score.groupBy("b").agg(F.sum("neg").alias("bneg"))
-    offsets = per_bucket.select("b", F.coalesce(F.sum("bneg").over(
-        Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off"))
+                 .repartitionByRange(n, "s")
+                 .withColumn("b", F.spark_partition_id()))
+    per_range = per_score.groupBy("b").agg(F.sum("neg").alias("bneg"), F.min("s").alias("lo"))
+    # Ranges are ordered by their smallest score (range partitions hold disjoint, ordered score ranges).
+    offsets = per_range.select("b", F.coalesce(F.sum("bneg").over(
+        Window.orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off"))
     inside = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = (per_score.withColumn("neg_in", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
               .join(F.broadcast(offsets), "b"))

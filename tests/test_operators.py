@@ -132,3 +132,15 @@ def test_roc_auc_with_ties(spark):
     auc = metrics.roc_auc(scored).collect()[0].auc
     # Positives 0.9, 0.7; negatives 0.9, 0.1, 0.7: wins 0.5 + 1 + 1 and 0 + 1 + 0.5 over 6 pairs.
     assert math.isclose(auc, 4.0 / 6.0)
+
+
+def test_roc_auc_matches_all_pairs(spark):
+    import random
+    rng = random.Random(5)
+    rows = [(rng.randint(0, 1), round(rng.random() ** 3, 2)) for _ in range(400)]
+    pos = [s for y, s in rows if y == 1]
+    neg = [s for y, s in rows if y == 0]
+    wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+    scored = spark.createDataFrame(rows, "label int, score double")
+    auc = metrics.roc_auc(scored, partitions=5).collect()[0].auc
+    assert math.isclose(auc, wins / (len(pos) * len(neg)), rel_tol=1e-12)
