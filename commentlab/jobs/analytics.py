@@ -37,3 +37,8 @@ def toxic_term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_target_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the score per publication."""
     return analytics.target_quantiles(comment_rows(spark, data_dir))
+
+
+def publication_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and toxic comments per publication and posting day."""
+    return analytics.publication_daily_trend(comment_rows(spark, data_dir))

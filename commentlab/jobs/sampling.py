@@ -39,3 +39,9 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows dealt into 3 folds by id."""
     return sampling.assign_folds(_valid(spark, data_dir).select("id"), k=3).select("id", "fold")
+
+
+def split_text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows of the id-based split whose exact text also occurs on the training side."""
+    rows = sampling.split_by_key(_valid(spark, data_dir).select("id", "comment_text"))
+    return sampling.text_leakage(rows)

@@ -88,3 +88,22 @@ def shuffle_positions(df: DataFrame, seed: int = 13, buckets: int | None = None,
     out = ranked.join(F.broadcast(offsets), "_b")
     return (out.withColumn(position_col, (F.col("_off") + F.col("_r")).cast("bigint"))
             .drop("_u", "_b", "_r", "_off"))
+
+
+def text_leakage(split_rows: DataFrame, text_col: str = "comment_text", split_col: str = "split") -> DataFrame:
+    """How many test rows share their exact text with some training row.
+
+    One aggregation by text (copies of a popular text collapse map-side)
+    marks texts present on both sides; a second, global one sums them up.
+    """
+    per_text = split_rows.groupBy(text_col).agg(
+        F.sum((F.col(split_col) == "test").cast("long")).alias("_test_rows"),
+        F.max((F.col(split_col) == "train").cast("int")).alias("_in_train"))
+    return per_text.agg(
+        F.coalesce(F.sum("_test_rows"), F.lit(0)).cast("bigint").alias("n_test_rows"),
+        F.coalesce(F.sum(F.when(F.col("_in_train") == 1, F.col("_test_rows"))), F.lit(0)).cast("bigint")
+        .alias("n_test_rows_seen_in_train"),
+        F.sum(((F.col("_in_train") == 1) & (F.col("_test_rows") > 0)).cast("long")).cast("bigint")
+        .alias("n_shared_texts"),
+    ).withColumn("leaked_share", F.when(F.col("n_test_rows") > 0,
+                                        F.col("n_test_rows_seen_in_train") / F.col("n_test_rows")))

@@ -127,3 +127,18 @@ def target_quantiles(comment_rows: DataFrame, quantiles=(0.5, 0.9, 0.99),
     out = vals.groupBy("publication_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
     names = [f"p{int(round(x * 100))}" for x in quantiles]
     return out.select("publication_id", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def publication_daily_trend(comment_rows: DataFrame) -> DataFrame:
+    """New comments and toxic share per publication and UTC posting day.
+
+    A comment counts once, on the day of its earliest posting time, for the
+    smallest publication among its rows with the greatest annotator count.
+    """
+    valid = filter_valid(comment_rows.select("id", "target", "comment_text", "publication_id", "created_date",
+                                             "toxicity_annotator_count"))
+    per_id = comments_per_id(valid, identities=[]).filter(F.col("first_created").isNotNull())
+    return (per_id.groupBy("publication_id", F.to_date("first_created").alias("day"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_comments"),
+                 F.sum("toxic").cast("bigint").alias("n_toxic"))
+            .withColumn("toxic_share", _share("n_toxic", "n_comments")))
