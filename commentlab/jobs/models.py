@@ -11,11 +11,11 @@ from commentlab.plans import comparison, modeling, prepare
 from commentlab.sources.tables import comment_rows
 
 
-def _valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _valid_table(spark: SparkSession, data_dir: str, persist: bool = False) -> DataFrame:
     rows = clean.filter_valid(comment_rows(spark, data_dir))
     rows = rows.select("id", "comment_text", binarize("target").alias("target_label"),
                        type_label().alias("toxicity_type"), topic_label().alias("toxicity_topic"))
-    return modeling.modelling_table(rows)
+    return modeling.modelling_table(rows, persist=persist)
 
 
 def _binary(spark: SparkSession, data_dir: str, kind: str, **params) -> DataFrame:
@@ -62,7 +62,7 @@ def forest_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold weighted F1 of each LR setting for toxic or not."""
-    return modeling.grid_search(_valid_table(spark, data_dir), "target_label", "lr")
+    return modeling.grid_search(_valid_table(spark, data_dir, persist=True), "target_label", "lr")
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,9 @@ def _experiment(spark: SparkSession, data_dir: str, label: str, kind: str) -> Da
     prepared = prepare.prepare_comments(comment_rows(spark, data_dir))
     table = modeling.modelling_table(prepared)
     name = comparison.MODEL_NAMES[(kind, label)]
-    return modeling.run_experiment(table, comparison.LABEL_COLUMNS[label], kind, name).metrics
+    result = modeling.run_experiment(table, comparison.LABEL_COLUMNS[label], kind, name)
+    table.unpersist()
+    return result.metrics
 
 
 def experiment_lr_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +120,7 @@ def metrics_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepare.prepare_comments(comment_rows(spark, data_dir))
     table = modeling.modelling_table(prepared)
     result = modeling.run_experiment(table, "target", "lr", "LR_target", keep=["toxicity_topic"])
-    return comparison.error_rates_by_group(result.predictions, "toxicity_topic")
+    rates = comparison.error_rates_by_group(result.predictions, "toxicity_topic").persist()
+    rates.count()
+    table.unpersist()
+    return rates

@@ -70,11 +70,16 @@ def label_dictionary(df: DataFrame, label_col: str) -> StringIndexerModel:
 
 
 def modelling_table(rows: DataFrame, key_col: str = "id", text_col: str = "comment_text",
-                    test_fraction: float = 0.2, k: int = 3) -> DataFrame:
-    """Rows with stop-word-free tokens, a train/test side and a fold, persisted for reuse."""
+                    test_fraction: float = 0.2, k: int = 3, persist: bool = True) -> DataFrame:
+    """Rows with stop-word-free tokens, a train/test side and a fold.
+
+    Persisted (memory, spilling to disk) when it feeds many fits, as in tuning;
+    a single fit needs no copy, since the learners cache their own training
+    instances.
+    """
     table = stop_free_tokens(rows, text_col)
     table = assign_folds(split_by_key(table, key_col, test_fraction), key_col, k)
-    return table.persist(StorageLevel.MEMORY_AND_DISK)
+    return table.persist(StorageLevel.MEMORY_AND_DISK) if persist else table
 
 
 def class_name(index_col: str, classes: list[str]):
@@ -164,12 +169,16 @@ def run_experiment(table: DataFrame, label_col: str, kind: str, name: str, *,
         "id", *(keep or []), class_name(INDEX_COL, classes).alias("label"),
         class_name("prediction", classes).alias("prediction"),
         F.array_max(vector_to_array(F.col("probability"))).alias("p_prediction"))
-    cells = metrics.confusion_cells(predictions, classes=classes)
+    # Cells and the metric row are a few rows; they are cached right away so the
+    # caller can release the modelling table.
+    cells = metrics.confusion_cells(predictions, classes=classes).persist()
+    cells.count()
     summary = metrics.weighted_metrics(cells).select(
         F.lit(name).alias("model"), F.lit(len(classes)).cast("int").alias("num_classes"),
         F.col("n").alias("n_test"), "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
         F.lit(scores[best][0]).cast("int").alias("best_num_features"),
-        F.lit(scores[best][1]).cast("double").alias("best_reg_param"))
+        F.lit(scores[best][1]).cast("double").alias("best_reg_param")).persist()
+    summary.count()
     return ExperimentResult(name=name, classes=classes, metrics=summary, cells=cells, grid_scores=grid_scores,
                             best_num_features=scores[best][0], best_reg_param=scores[best][1],
                             predictions=predictions)
@@ -191,6 +200,7 @@ def grid_search(table: DataFrame, label_col: str, kind: str = "lr", num_features
                         foldCol="fold", parallelism=parallelism, seed=SEED)
     # Only the fold scores are needed; CrossValidator refits the best setting as well.
     model = cv.fit(train)
+    table.unpersist()
     rows = []
     for params, score in zip(grid, model.avgMetrics):
         values = {p.name: v for p, v in params.items()}
