@@ -4,8 +4,9 @@ Design notes:
 
 * Row-level steps (cleaning, labels, hash-based downsampling, model scoring)
   are stateless, so each micro-batch is processed exactly like the batch job.
-* Deduplication keeps state only within a watermark (``late_tolerance``), so
-  state stays bounded while late rows inside the tolerance still count.
+* Nothing relies on a watermark: results do not depend on arrival order, and
+  late rows count however late they come. Where a stream must remember what
+  it has seen (scoring each id once), it keeps that in the state store.
 * Aggregations whose result can only grow (counts, latest votes) are written
   in update mode and re-reduced when read, so a replayed micro-batch can never
   double-count.
@@ -48,19 +49,24 @@ def prepare_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 
 def hourly_toxicity_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           late_tolerance: str = "31 days") -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Comments and toxic comments (distinct ids) per posting hour, late rows included.
 
-    The stream keeps one record per (hour, id, toxic) within the watermark;
-    the counts are a rollup over those records.
+    Each micro-batch reduces its rows to (hour, id, toxic) and writes them to a
+    folder named after the batch, so a replay overwrites its own output. The
+    distinct counts are a rollup over those records when read. Nothing depends
+    on arrival order and no state has to be kept, however late a row arrives.
     """
-    rows = stream_table(spark, source)
+    rows = stream_table(spark, source, max_files_per_trigger)
     valid = clean.filter_valid(rows).filter(F.col("created_date").isNotNull())
     events = valid.select(F.date_trunc("hour", F.col("created_date")).alias("window_start"), "id",
                           F.coalesce(is_toxic("target"), F.lit(False)).cast("int").alias("toxic"))
-    distinct = (events.withWatermark("window_start", late_tolerance)
-                .dropDuplicates(["window_start", "id", "toxic"]))
-    run_until_caught_up(distinct.writeStream.format("parquet").option("path", sink), checkpoint)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("window_start", "id").agg(F.max("toxic").alias("toxic"))
+         .write.mode("overwrite").parquet(_join(sink, f"batch={batch_id}")))
+
+    run_until_caught_up(events.writeStream.foreachBatch(append), checkpoint)
     per_id = (spark.read.parquet(sink).groupBy("window_start", "id").agg(F.max("toxic").alias("toxic")))
     return (per_id.groupBy("window_start")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_comments"),
@@ -69,9 +75,10 @@ def hourly_toxicity_stream(spark: SparkSession, source: str, sink: str, checkpoi
                     "n_comments", "n_toxic"))
 
 
-def label_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def label_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of each label class; the latest (greatest) count per class is the answer."""
-    rows = stream_table(spark, source)
+    rows = stream_table(spark, source, max_files_per_trigger)
     lab = labels.with_labels(clean.filter_valid(rows))
     stacked = lab.select(F.explode(F.array(
         F.struct(F.lit("target").alias("label_kind"), F.col("target_label").cast("string").alias("class")),
@@ -88,9 +95,9 @@ def label_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def rebuild_scores_stream(spark: SparkSession, votes_source: str, comments: DataFrame, sink: str,
-                          checkpoint: str) -> DataFrame:
+                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-comment scores from streamed votes; resubmitted and late votes replace earlier ones."""
-    stream = stream_table(spark, votes_source)
+    stream = stream_table(spark, votes_source, max_files_per_trigger)
     known = votes.known_votes(stream, comments)
     latest = votes.latest_per_rater(known)
 
@@ -104,12 +111,16 @@ def rebuild_scores_stream(spark: SparkSession, votes_source: str, comments: Data
 
 
 def score_stream(spark: SparkSession, model: PipelineModel, source: str, sink: str, checkpoint: str,
-                 late_tolerance: str = "31 days") -> DataFrame:
-    """Score each new comment once as it arrives; redelivered copies are dropped."""
-    stream = stream_table(spark, source).filter(F.col("comment_text").isNotNull())
-    once = (stream.withWatermark("created_date", late_tolerance)
-            .dropDuplicatesWithinWatermark(["id"]))
-    scored = scoring.score_toxicity(model, once.select("id", "comment_text", "created_date"))
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score each new comment once as it arrives; redelivered copies are dropped.
+
+    Deduplication keeps every id seen in the streaming state (no watermark),
+    so an id is scored once however late its first or second delivery comes;
+    on a large deployment use the RocksDB state store for this state.
+    """
+    stream = stream_table(spark, source, max_files_per_trigger).filter(F.col("comment_text").isNotNull())
+    once = stream.select("id", "comment_text").dropDuplicates(["id"])
+    scored = scoring.score_toxicity(model, once)
     run_until_caught_up(scored.writeStream.format("parquet").option("path", sink), checkpoint)
     return spark.read.parquet(sink)
 
