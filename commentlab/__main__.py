@@ -19,7 +19,8 @@ def main(argv: list[str] | None = None) -> int:
     cmp_.add_argument("input", help="comment table: Parquet folder or headered CSV file(s)")
     cmp_.add_argument("output", help="new folder for the text report")
     cmp_.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    cmp_.add_argument("--parallelism", type=int, default=4, help="model fits run at the same time")
+    cmp_.add_argument("--parallelism", type=int, default=None,
+                      help="model fits run at the same time (default: one per setting)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("commentlab-compare-models").getOrCreate()

@@ -129,8 +129,15 @@ def _grid(htf: HashingTF, clf, kind: str, num_features, reg_params):
     return builder.build()
 
 
+def _fit_parallelism(spark, grid: list, requested: int | None) -> int:
+    """Fits run at once: one per setting unless asked otherwise, at most the cluster's parallelism."""
+    if requested:
+        return requested
+    return max(1, min(len(grid), spark.sparkContext.defaultParallelism))
+
+
 def run_experiment(table: DataFrame, label_col: str, kind: str, name: str, *,
-                   num_features=None, reg_params=None, parallelism: int = 4,
+                   num_features=None, reg_params=None, parallelism: int | None = None,
                    dictionary: StringIndexerModel | None = None,
                    keep: list[str] | None = None) -> ExperimentResult:
     """Tune by k-fold cross-validation on weighted F1, refit on all training rows, test.
@@ -153,7 +160,7 @@ def run_experiment(table: DataFrame, label_col: str, kind: str, name: str, *,
     grid = _grid(htf, clf, kind, num_features, reg_params)
     evaluator = MulticlassClassificationEvaluator(labelCol=INDEX_COL, predictionCol="prediction", metricName="f1")
     cv = CrossValidator(estimator=Pipeline(stages=[htf, clf]), estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=parallelism, seed=SEED)
+                        foldCol="fold", parallelism=_fit_parallelism(spark, grid, parallelism), seed=SEED)
     cv_model = cv.fit(train)
 
     scores = []
@@ -185,7 +192,7 @@ def run_experiment(table: DataFrame, label_col: str, kind: str, name: str, *,
 
 
 def grid_search(table: DataFrame, label_col: str, kind: str = "lr", num_features=None, reg_params=None,
-                parallelism: int = 4) -> DataFrame:
+                parallelism: int | None = None) -> DataFrame:
     """Mean weighted F1 over the folds for every setting, on the training side only."""
     num_features = num_features or (LR_NUM_FEATURES if kind == "lr" else RF_NUM_FEATURES)
     reg_params = reg_params or LR_REG_PARAMS
@@ -197,7 +204,7 @@ def grid_search(table: DataFrame, label_col: str, kind: str = "lr", num_features
     grid = _grid(htf, clf, kind, num_features, reg_params)
     evaluator = MulticlassClassificationEvaluator(labelCol=INDEX_COL, predictionCol="prediction", metricName="f1")
     cv = CrossValidator(estimator=Pipeline(stages=[htf, clf]), estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=parallelism, seed=SEED)
+                        foldCol="fold", parallelism=_fit_parallelism(spark, grid, parallelism), seed=SEED)
     # Only the fold scores are needed; CrossValidator refits the best setting as well.
     model = cv.fit(train)
     table.unpersist()
