@@ -19,19 +19,24 @@ def _valid_table(spark: SparkSession, data_dir: str, persist: bool = False) -> D
 
 
 def _binary(spark: SparkSession, data_dir: str, kind: str, **params) -> DataFrame:
-    table = _valid_table(spark, data_dir).withColumn(modeling.INDEX_COL, F.col("target_label").cast("double"))
-    model = modeling.fit_classifier(table.filter("split = 'train'"), kind, 1000, **params)
-    scored = model.transform(table.filter("split = 'test'"))
+    # The learners pass over the training rows several times (split finding,
+    # iterations), so the tokenized table is cached for the fit and released after.
+    table = _valid_table(spark, data_dir, persist=True)
+    labelled = table.withColumn(modeling.INDEX_COL, F.col("target_label").cast("double"))
+    model = modeling.fit_classifier(labelled.filter("split = 'train'"), kind, 1000, **params)
+    table.unpersist()
+    scored = model.transform(labelled.filter("split = 'test'"))
     p = modeling.probability_of(1)
     return scored.select("id", F.col("target_label").alias("label"), p.alias("p_toxic"),
                          (p > 0.5).cast("int").alias("prediction"))
 
 
 def _multiclass(spark: SparkSession, data_dir: str, label_col: str, kind: str, **params) -> DataFrame:
-    table = _valid_table(spark, data_dir)
+    table = _valid_table(spark, data_dir, persist=True)
     dictionary = modeling.label_dictionary(table, label_col)
     indexed = dictionary.transform(table)
     model = modeling.fit_classifier(indexed.filter("split = 'train'"), kind, 1000, **params)
+    table.unpersist()
     scored = model.transform(indexed.filter("split = 'test'"))
     classes = list(dictionary.labels)
     from pyspark.ml.functions import vector_to_array
