@@ -144,3 +144,17 @@ def test_roc_auc_matches_all_pairs(spark):
     scored = spark.createDataFrame(rows, "label int, score double")
     auc = metrics.roc_auc(scored, partitions=5).collect()[0].auc
     assert math.isclose(auc, wins / (len(pos) * len(neg)), rel_tol=1e-12)
+
+
+def test_per_comment_reduction_extremes(spark):
+    from commentlab.operators.comments import comments_per_id
+    lo, hi = -(2 ** 63), 2 ** 63 - 1
+    rows = [(1, 0.1, 5, lo, 0.0), (1, 0.7, 5, 3, 0.6), (1, 0.9, 4, -10, 0.9),
+            (2, 0.2, 3, None, None), (2, 0.8, 2, 7, 0.9),
+            (3, float("nan"), 1, hi, 0.5)]
+    df = spark.createDataFrame(rows, "id long, target double, toxicity_annotator_count long, "
+                                     "publication_id long, asian double")
+    got = {r.id: r for r in comments_per_id(df, identities=["asian"]).collect()}
+    assert (got[1].publication_id, got[1].toxic, got[1].mentions_asian, got[1].n_annotators) == (lo, 1, 1, 5)
+    assert (got[2].publication_id, got[2].toxic, got[2].mentions_asian) == (None, 0, 0)
+    assert (got[3].publication_id, got[3].toxic, got[3].best_target) == (hi, 1, None)
