@@ -2,31 +2,31 @@ WITH v AS (SELECT * FROM comment_rows WHERE comment_text IS NOT NULL AND target
 m AS (SELECT id, max(toxicity_annotator_count) AS mt FROM v GROUP BY id),
 top AS (SELECT v.* FROM v JOIN m ON v.id = m.id AND v.toxicity_annotator_count = m.mt),
 c AS (
-SELECT id, max(CASE WHEN target >= 0.5 OR isnan(target) THEN 1 ELSE 0 END) AS toxic,
-       max(CASE WHEN asian >= 0.5 AND NOT isnan(asian) THEN 1 ELSE 0 END) AS m_asian,
-       max(CASE WHEN atheist >= 0.5 AND NOT isnan(atheist) THEN 1 ELSE 0 END) AS m_atheist,
-       max(CASE WHEN bisexual >= 0.5 AND NOT isnan(bisexual) THEN 1 ELSE 0 END) AS m_bisexual,
-       max(CASE WHEN black >= 0.5 AND NOT isnan(black) THEN 1 ELSE 0 END) AS m_black,
-       max(CASE WHEN buddhist >= 0.5 AND NOT isnan(buddhist) THEN 1 ELSE 0 END) AS m_buddhist,
-       max(CASE WHEN christian >= 0.5 AND NOT isnan(christian) THEN 1 ELSE 0 END) AS m_christian,
-       max(CASE WHEN female >= 0.5 AND NOT isnan(female) THEN 1 ELSE 0 END) AS m_female,
-       max(CASE WHEN heterosexual >= 0.5 AND NOT isnan(heterosexual) THEN 1 ELSE 0 END) AS m_heterosexual,
-       max(CASE WHEN hindu >= 0.5 AND NOT isnan(hindu) THEN 1 ELSE 0 END) AS m_hindu,
-       max(CASE WHEN homosexual_gay_or_lesbian >= 0.5 AND NOT isnan(homosexual_gay_or_lesbian) THEN 1 ELSE 0 END) AS m_homosexual_gay_or_lesbian,
-       max(CASE WHEN intellectual_or_learning_disability >= 0.5 AND NOT isnan(intellectual_or_learning_disability) THEN 1 ELSE 0 END) AS m_intellectual_or_learning_disability,
-       max(CASE WHEN jewish >= 0.5 AND NOT isnan(jewish) THEN 1 ELSE 0 END) AS m_jewish,
-       max(CASE WHEN latino >= 0.5 AND NOT isnan(latino) THEN 1 ELSE 0 END) AS m_latino,
-       max(CASE WHEN male >= 0.5 AND NOT isnan(male) THEN 1 ELSE 0 END) AS m_male,
-       max(CASE WHEN muslim >= 0.5 AND NOT isnan(muslim) THEN 1 ELSE 0 END) AS m_muslim,
-       max(CASE WHEN other_disability >= 0.5 AND NOT isnan(other_disability) THEN 1 ELSE 0 END) AS m_other_disability,
-       max(CASE WHEN other_gender >= 0.5 AND NOT isnan(other_gender) THEN 1 ELSE 0 END) AS m_other_gender,
-       max(CASE WHEN other_race_or_ethnicity >= 0.5 AND NOT isnan(other_race_or_ethnicity) THEN 1 ELSE 0 END) AS m_other_race_or_ethnicity,
-       max(CASE WHEN other_religion >= 0.5 AND NOT isnan(other_religion) THEN 1 ELSE 0 END) AS m_other_religion,
-       max(CASE WHEN other_sexual_orientation >= 0.5 AND NOT isnan(other_sexual_orientation) THEN 1 ELSE 0 END) AS m_other_sexual_orientation,
-       max(CASE WHEN physical_disability >= 0.5 AND NOT isnan(physical_disability) THEN 1 ELSE 0 END) AS m_physical_disability,
-       max(CASE WHEN psychiatric_or_mental_illness >= 0.5 AND NOT isnan(psychiatric_or_mental_illness) THEN 1 ELSE 0 END) AS m_psychiatric_or_mental_illness,
-       max(CASE WHEN transgender >= 0.5 AND NOT isnan(transgender) THEN 1 ELSE 0 END) AS m_transgender,
-       max(CASE WHEN white >= 0.5 AND NOT isnan(white) THEN 1 ELSE 0 END) AS m_white
+SELECT id, max(CASE WHEN target >= 0.5 OR (lower(target::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS toxic,
+       max(CASE WHEN asian >= 0.5 AND NOT (lower(asian::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_asian,
+       max(CASE WHEN atheist >= 0.5 AND NOT (lower(atheist::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_atheist,
+       max(CASE WHEN bisexual >= 0.5 AND NOT (lower(bisexual::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_bisexual,
+       max(CASE WHEN black >= 0.5 AND NOT (lower(black::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_black,
+       max(CASE WHEN buddhist >= 0.5 AND NOT (lower(buddhist::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_buddhist,
+       max(CASE WHEN christian >= 0.5 AND NOT (lower(christian::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_christian,
+       max(CASE WHEN female >= 0.5 AND NOT (lower(female::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_female,
+       max(CASE WHEN heterosexual >= 0.5 AND NOT (lower(heterosexual::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_heterosexual,
+       max(CASE WHEN hindu >= 0.5 AND NOT (lower(hindu::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_hindu,
+       max(CASE WHEN homosexual_gay_or_lesbian >= 0.5 AND NOT (lower(homosexual_gay_or_lesbian::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_homosexual_gay_or_lesbian,
+       max(CASE WHEN intellectual_or_learning_disability >= 0.5 AND NOT (lower(intellectual_or_learning_disability::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_intellectual_or_learning_disability,
+       max(CASE WHEN jewish >= 0.5 AND NOT (lower(jewish::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_jewish,
+       max(CASE WHEN latino >= 0.5 AND NOT (lower(latino::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_latino,
+       max(CASE WHEN male >= 0.5 AND NOT (lower(male::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_male,
+       max(CASE WHEN muslim >= 0.5 AND NOT (lower(muslim::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_muslim,
+       max(CASE WHEN other_disability >= 0.5 AND NOT (lower(other_disability::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_other_disability,
+       max(CASE WHEN other_gender >= 0.5 AND NOT (lower(other_gender::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_other_gender,
+       max(CASE WHEN other_race_or_ethnicity >= 0.5 AND NOT (lower(other_race_or_ethnicity::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_other_race_or_ethnicity,
+       max(CASE WHEN other_religion >= 0.5 AND NOT (lower(other_religion::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_other_religion,
+       max(CASE WHEN other_sexual_orientation >= 0.5 AND NOT (lower(other_sexual_orientation::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_other_sexual_orientation,
+       max(CASE WHEN physical_disability >= 0.5 AND NOT (lower(physical_disability::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_physical_disability,
+       max(CASE WHEN psychiatric_or_mental_illness >= 0.5 AND NOT (lower(psychiatric_or_mental_illness::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_psychiatric_or_mental_illness,
+       max(CASE WHEN transgender >= 0.5 AND NOT (lower(transgender::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_transgender,
+       max(CASE WHEN white >= 0.5 AND NOT (lower(white::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS m_white
 FROM top GROUP BY id),
 r AS (
 SELECT 'asian' AS identity, sum(m_asian) AS n_mentioned, sum(m_asian * toxic) AS n_toxic FROM c

@@ -2,7 +2,7 @@ WITH sw AS (SELECT list(word) AS words FROM (@stop_words@)),
 v AS (SELECT * FROM comment_rows WHERE comment_text IS NOT NULL AND target IS NOT NULL AND id >= 0),
 m AS (SELECT id, max(toxicity_annotator_count) AS mt FROM v GROUP BY id),
 top AS (SELECT v.* FROM v JOIN m ON v.id = m.id AND v.toxicity_annotator_count = m.mt),
-c AS (SELECT id, max(CASE WHEN target >= 0.5 OR isnan(target) THEN 1 ELSE 0 END) AS toxic FROM top GROUP BY id),
+c AS (SELECT id, max(CASE WHEN target >= 0.5 OR (lower(target::VARCHAR) IN ('nan', '-nan')) THEN 1 ELSE 0 END) AS toxic FROM top GROUP BY id),
 t AS (SELECT DISTINCT id,
              CASE WHEN regexp_matches(comment_text, '^[ \t\n\x0B\f\r]+$') THEN []::VARCHAR[]
                   ELSE regexp_split_to_array(regexp_replace(lower(comment_text), '[ \t\n\x0B\f\r]+$', ''),
