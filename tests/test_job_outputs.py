@@ -22,7 +22,7 @@ def test_quarantine_table_is_written(spark, data_dir):
 def test_ingest_writes_records_and_quarantine(spark, data_dir):
     out = tempfile.mkdtemp(prefix="ingest-") + "/out"
     records = ingest.ingest_comment_csv(spark, data_dir, output=out)
-    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
+    quarantine = csv_lines.read_quarantine(spark, out).collect()
     summary = ingest.csv_ingest_summary(spark, data_dir).collect()
     assert records.count() == sum(r.n_records for r in summary)
     assert len(quarantine) == sum(r.n_open_quote + r.n_field_count + r.n_bad_number for r in summary)
