@@ -33,12 +33,12 @@ def index_labels(labelled: DataFrame) -> DataFrame:
     name ascending, the order Spark's ``StringIndexer`` uses.
     """
     cross = label_crosstab(labelled)
-    counts = (cross.select(F.lit("target").alias("label_kind"),
-                           F.col("target_label").cast("string").alias("class"), "n")
-              .unionByName(cross.select(F.lit("type").alias("label_kind"),
-                                        F.col("toxicity_type").alias("class"), "n"))
-              .unionByName(cross.select(F.lit("topic").alias("label_kind"),
-                                        F.col("toxicity_topic").alias("class"), "n"))
+    kinds = F.explode(F.array(
+        F.struct(F.lit("target").alias("label_kind"), F.col("target_label").cast("string").alias("class")),
+        F.struct(F.lit("type").alias("label_kind"), F.col("toxicity_type").alias("class")),
+        F.struct(F.lit("topic").alias("label_kind"), F.col("toxicity_topic").alias("class")),
+    ))
+    counts = (cross.select(kinds.alias("k"), "n").select("k.*", "n")
               .groupBy("label_kind", "class").agg(F.sum("n").cast("bigint").alias("n")))
     order = Window.partitionBy("label_kind").orderBy(F.col("n").desc(), F.col("class").asc())
     return counts.withColumn("label_index", (F.row_number().over(order) - 1).cast("double"))
