@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMENT_ROWS = "comment_rows"
 COMMENT_CSV_LINES = "comment_csv_lines"
@@ -33,14 +34,16 @@ def comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, COMMENT_ROWS)
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema: StructType | None = None) -> DataFrame:
     """Read a Parquet table as a stream of its files.
 
     A folder streams every file that lands in it. A single file streams from
     its parent folder restricted to that file name, so one-file datasets can
-    be replayed as streams too.
+    be replayed as streams too. Pass ``schema`` when the folder may still be
+    empty; otherwise it is taken from the files already there.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
