@@ -122,3 +122,15 @@ def topic_label(**kwargs) -> Column:
 
 def is_numeric(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, NumericType)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """The start of the UTC hour holding a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(ts) / F.lit(3600)) * F.lit(3600))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commentlab.functions.columns import ALL_IDENTITY_COLUMNS
+from commentlab.functions.columns import ALL_IDENTITY_COLUMNS, utc_date
 from commentlab.operators.clean import filter_valid
 from commentlab.operators.comments import comments_per_id
 from commentlab.operators.text import exploded_tokens, stop_free_tokens
@@ -56,7 +56,7 @@ def daily_toxicity_trend(comment_rows: DataFrame) -> DataFrame:
     valid = filter_valid(comment_rows.select("id", "target", "comment_text", "created_date",
                                              "toxicity_annotator_count"))
     per_id = comments_per_id(valid, identities=[]).filter(F.col("first_created").isNotNull())
-    day = F.to_date(F.col("first_created"))
+    day = utc_date("first_created")
     return (per_id.groupBy(day.alias("day"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_comments"),
                  F.sum("toxic").cast("bigint").alias("n_toxic"))
@@ -138,7 +138,7 @@ def publication_daily_trend(comment_rows: DataFrame) -> DataFrame:
     valid = filter_valid(comment_rows.select("id", "target", "comment_text", "publication_id", "created_date",
                                              "toxicity_annotator_count"))
     per_id = comments_per_id(valid, identities=[]).filter(F.col("first_created").isNotNull())
-    return (per_id.groupBy("publication_id", F.to_date("first_created").alias("day"))
+    return (per_id.groupBy("publication_id", utc_date("first_created").alias("day"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_comments"),
                  F.sum("toxic").cast("bigint").alias("n_toxic"))
             .withColumn("toxic_share", _share("n_toxic", "n_comments")))

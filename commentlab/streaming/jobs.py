@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.functions.columns import is_toxic
+from commentlab.functions.columns import is_toxic, utc_hour
 from commentlab.operators import clean, labels, votes
 from commentlab.plans import prepare, scoring
 from commentlab.sources import csv_lines
@@ -59,7 +59,7 @@ def hourly_toxicity_stream(spark: SparkSession, source: str, sink: str, checkpoi
     """
     rows = stream_table(spark, source, max_files_per_trigger)
     valid = clean.filter_valid(rows).filter(F.col("created_date").isNotNull())
-    events = valid.select(F.date_trunc("hour", F.col("created_date")).alias("window_start"), "id",
+    events = valid.select(utc_hour("created_date").alias("window_start"), "id",
                           F.coalesce(is_toxic("target"), F.lit(False)).cast("int").alias("toxic"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
