@@ -92,31 +92,38 @@ def weighted_metrics(cells: DataFrame) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score",
-            partitions: int | None = None) -> DataFrame:
+            partitions: int | None = None, scores_per_range: int = 1_000_000) -> DataFrame:
     """Area under the ROC curve, ties counted half, as one row ``auc``.
 
     Exact Mann-Whitney sum without a single-partition window: rows are reduced
     to distinct scores with positive and negative counts (map-side partial
-    aggregation), range-partitioned by score (sampled bounds keep partitions
-    balanced however the scores cluster), each range gets the negatives below
-    it from a window over the per-range totals, and a window inside each range
-    supplies the negatives below each score.
+    aggregation), range-partitioned by score into ranges of about
+    ``scores_per_range`` distinct scores (sampled bounds keep them balanced
+    however the scores cluster), each range gets the negatives below it from a
+    window over the per-range totals, and a window inside each range supplies
+    the negatives below each score. The distinct scores are computed once and
+    kept while the area is computed; the result is one number.
     """
     spark = scored.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     per_score = (scored.groupBy(F.col(score_col).cast("double").alias("s"))
                  .agg(F.sum(F.col(label_col).cast("long")).alias("pos"),
                       F.sum((1 - F.col(label_col)).cast("long")).alias("neg"))
-                 .repartitionByRange(n, "s")
-                 .withColumn("b", F.spark_partition_id()))
-    per_range = per_score.groupBy("b").agg(F.sum("neg").alias("bneg"), F.min("s").alias("lo"))
-    # Ranges are ordered by their smallest score (range partitions hold disjoint, ordered score ranges).
-    offsets = per_range.select("b", F.coalesce(F.sum("bneg").over(
-        Window.orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off"))
-    inside = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (per_score.withColumn("neg_in", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-              .join(F.broadcast(offsets), "b"))
-    return ranked.agg(
-        F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
-               F.sum(F.col("pos") * (F.col("off") + F.col("neg_in") + 0.5 * F.col("neg")))
-               / (F.sum("pos") * F.sum("neg"))).alias("auc"))
+                 .persist())
+    try:
+        n_scores = per_score.count()
+        n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              -(-n_scores // scores_per_range), 1)
+        ranged = per_score.repartitionByRange(n, "s").withColumn("b", F.spark_partition_id())
+        per_range = ranged.groupBy("b").agg(F.sum("neg").alias("bneg"), F.min("s").alias("lo"))
+        # Ranges are ordered by their smallest score (range partitions hold disjoint, ordered ranges).
+        offsets = per_range.select("b", F.coalesce(F.sum("bneg").over(
+            Window.orderBy("lo").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off"))
+        inside = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+        ranked = ranged.withColumn("neg_in", F.coalesce(F.sum("neg").over(inside), F.lit(0))).join(offsets, "b")
+        row = ranked.agg(
+            F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
+                   F.sum(F.col("pos") * (F.col("off") + F.col("neg_in") + 0.5 * F.col("neg")))
+                   / (F.sum("pos") * F.sum("neg"))).alias("auc")).collect()[0]
+    finally:
+        per_score.unpersist()
+    return spark.createDataFrame([(row.auc,)], "auc double")

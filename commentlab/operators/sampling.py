@@ -65,27 +65,29 @@ def assign_folds(df: DataFrame, key_col: str = "id", k: int = 3, salt: str = FOL
     return df.withColumn(out_col, F.floor(uniform(key_col, salt) * F.lit(k)).cast("int"))
 
 
-def shuffle_positions(df: DataFrame, seed: int = 13, buckets: int | None = None,
+def shuffle_positions(df: DataFrame, seed: int = 13, rows_per_bucket: int = 1_000_000,
                       position_col: str = "position") -> DataFrame:
     """Number the rows 1..N in a uniformly random order.
 
-    Each row draws a random key; the key range is cut into equal buckets, so
-    bucket sizes stay balanced even when one row is copied many times. A small
-    aggregate gives each bucket its offset and a per-bucket window numbers the
-    rows. The keyed rows are checkpointed first so both passes see the same draws.
+    Each row draws a random key; the key range is cut into equal buckets of
+    about ``rows_per_bucket`` rows, so every window task sorts a bounded
+    number of rows, even when one row is copied many times. A small aggregate
+    gives each bucket its offset and a per-bucket window numbers the rows.
+    The keyed rows are checkpointed first so every pass sees the same draws.
     """
     spark = df.sparkSession
     from commentlab.session import checkpoint_dir
     checkpoint_dir(spark)
-    n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    keyed = (df.withColumn("_u", F.rand(seed))
-             .withColumn("_b", F.floor(F.col("_u") * F.lit(n_buckets)).cast("int"))
-             .checkpoint(eager=True))
+    keyed = df.withColumn("_u", F.rand(seed)).checkpoint(eager=True)
+    n_rows = keyed.count()
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // rows_per_bucket), 1)
+    keyed = keyed.withColumn("_b", F.floor(F.col("_u") * F.lit(n_buckets)).cast("int"))
     sizes = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket; the window over it is small (about N / rows_per_bucket rows).
     offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
     local = Window.partitionBy("_b").orderBy("_u")
     ranked = keyed.withColumn("_r", F.row_number().over(local))
-    out = ranked.join(F.broadcast(offsets), "_b")
+    out = ranked.join(offsets, "_b")
     return (out.withColumn(position_col, (F.col("_off") + F.col("_r")).cast("bigint"))
             .drop("_u", "_b", "_r", "_off"))
 

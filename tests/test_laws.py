@@ -209,3 +209,11 @@ def test_best_params_is_grid_maximum(spark, small_dir):
     best = models.best_params(spark, small_dir).collect()
     assert len(grid) == 6 and len(best) == 1
     assert math.isclose(best[0].mean_f1, max(r.mean_f1 for r in grid))
+
+
+def test_shuffle_with_many_small_buckets(spark, data_dir):
+    from commentlab.operators.sampling import shuffle_positions
+    rows = _valid_rows(spark, data_dir).select("id", "comment_text")
+    out = shuffle_positions(rows, rows_per_bucket=37).collect()
+    assert sorted(r.position for r in out) == list(range(1, len(out) + 1))
+    assert collections.Counter(r.id for r in out) == collections.Counter(r.id for r in rows.collect())
