@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from commentlab.jobs import evaluation, models, scoring as scoring_jobs
