@@ -95,19 +95,31 @@ def label_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def rebuild_scores_stream(spark: SparkSession, votes_source: str, comments: DataFrame, sink: str,
-                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-comment scores from streamed votes; resubmitted and late votes replace earlier ones."""
+                          checkpoint: str, max_files_per_trigger: int | None = None,
+                          scores_table: str | None = None) -> DataFrame:
+    """Per-comment scores from streamed votes; resubmitted and late votes replace earlier ones.
+
+    The stream keeps the latest vote per (comment, rater) in its state and
+    writes each batch's changes to ``sink`` (idempotent: the latest vote is a
+    maximum, so replays change nothing). After catching up, the scores of all
+    comments are rebuilt from those votes and published as the next version of
+    ``scores_table`` (default ``<sink>/scores``), which readers switch to at once.
+    """
+    from commentlab.sources import versioned
     stream = stream_table(spark, votes_source, max_files_per_trigger)
     known = votes.known_votes(stream, comments)
     latest = votes.latest_per_rater(known)
+    votes_dir = _join(sink, "votes")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_join(sink, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(_join(votes_dir, f"batch={batch_id}"))
 
     run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(append), checkpoint)
-    stored = spark.read.parquet(sink).drop("batch")
+    stored = spark.read.parquet(votes_dir).drop("batch")
     counted = votes.latest_per_rater(stored).filter(F.col("toxic").isNotNull()).drop("_rank")
-    return votes.scores_from_votes(counted)
+    scores_root = scores_table or _join(sink, "scores")
+    versioned.publish(votes.scores_from_votes(counted), scores_root)
+    return versioned.read_current(spark, scores_root)
 
 
 def score_stream(spark: SparkSession, model: PipelineModel, source: str, sink: str, checkpoint: str,
