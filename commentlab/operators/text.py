@@ -68,11 +68,19 @@ def bucket_counts(comments: DataFrame, key_col: str = "id", text_col: str = "com
 
 
 def exploded_tokens(df: DataFrame, tokens_col: str = "stop_free", keep: list[str] | None = None,
-                    drop_empty: bool = True) -> DataFrame:
-    """One row per token occurrence."""
+                    drop_empty: bool = True, distinct: bool = False) -> DataFrame:
+    """One row per token occurrence, or per distinct token of a row with ``distinct``.
+
+    De-duplicating inside each row (``array_distinct``) before exploding keeps
+    presence-only statistics from shuffling every repeated occurrence.
+    """
     keep = keep or []
-    out = df.select(*keep, F.explode(tokens_col).alias("token"))
-    return out.filter(F.col("token") != "") if drop_empty else out
+    tokens = F.col(tokens_col)
+    if drop_empty:
+        tokens = F.filter(tokens, lambda t: t != "")
+    if distinct:
+        tokens = F.array_distinct(tokens)
+    return df.select(*keep, F.explode(tokens).alias("token"))
 
 
 def token_frequency(comments: DataFrame, top: int = 100, key_col: str = "id",

@@ -100,7 +100,8 @@ def toxic_term_lift(comment_rows: DataFrame, top: int = 50, min_comments: int =
                 .filter(F.col("toxicity_annotator_count") == F.col("n_annotators"))
                 .select("id", "comment_text", "toxic")
                 .dropDuplicates(["id", "comment_text"]))
-    toks = exploded_tokens(stop_free_tokens(top_rows), keep=["id", "toxic"]).dropDuplicates(["id", "token"])
+    toks = (exploded_tokens(stop_free_tokens(top_rows), keep=["id", "toxic"], distinct=True)
+            .dropDuplicates(["id", "token"]))
     per_token = (toks.groupBy("token")
                  .agg(F.count(F.lit(1)).cast("bigint").alias("n_comments"),
                       F.sum("toxic").cast("bigint").alias("n_toxic"))
