@@ -27,7 +27,7 @@ def tokenize(df: DataFrame, input_col: str = "comment_text", output_col: str = "
 
 def remove_stop_words(df: DataFrame, input_col: str = "words", output_col: str = "stop_free") -> DataFrame:
     """Drop tokens equal, ignoring case, to a word of Spark's default English stop list."""
-    return StopWordsRemover(inputCol=input_col, outputCol=output_col).transform(df)
+    return StopWordsRemover(inputCol=input_col, outputCol=output_col, locale="en_US").transform(df)
 
 
 def stop_free_tokens(df: DataFrame, text_col: str = "comment_text", output_col: str = "stop_free") -> DataFrame:

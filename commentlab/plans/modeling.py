@@ -102,7 +102,7 @@ def text_pipeline(kind: str, num_features: int = 1000, text_col: str = "comment_
     """The full estimator from raw text: tokenizer, stop words, hashing, classifier."""
     return Pipeline(stages=[
         Tokenizer(inputCol=text_col, outputCol="_words"),
-        StopWordsRemover(inputCol="_words", outputCol="stop_free"),
+        StopWordsRemover(inputCol="_words", outputCol="stop_free", locale="en_US"),
         HashingTF(inputCol="stop_free", outputCol="features", numFeatures=num_features),
         learner(kind, **params),
     ])
