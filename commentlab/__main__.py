@@ -12,6 +12,12 @@ import sys
 from pyspark.sql import SparkSession
 
 
+def _master_configured() -> bool:
+    """Whether spark-submit (or the environment) already chose a master."""
+    import os
+    return "--master" in os.environ.get("PYSPARK_SUBMIT_ARGS", "") or bool(os.environ.get("MASTER"))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="commentlab")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -19,11 +25,18 @@ def main(argv: list[str] | None = None) -> int:
     cmp_.add_argument("input", help="comment table: Parquet folder or headered CSV file(s)")
     cmp_.add_argument("output", help="new folder for the text report")
     cmp_.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    cmp_.add_argument("--master", default=None,
+                      help="Spark master when none is configured (spark-submit sets it); default local[*]")
     cmp_.add_argument("--parallelism", type=int, default=None,
                       help="model fits run at the same time (default: one per setting)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("commentlab-compare-models").getOrCreate()
+    builder = SparkSession.builder.appName("commentlab-compare-models")
+    if args.master:
+        builder = builder.master(args.master)
+    elif not _master_configured():
+        builder = builder.master("local[*]")
+    spark = builder.getOrCreate()
     from commentlab.plans.comparison import compare_models
     result = compare_models(spark, args.input, args.output, fmt=args.format, parallelism=args.parallelism)
     result.metrics.show(truncate=False)
