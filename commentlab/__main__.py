@@ -13,9 +13,9 @@ from pyspark.sql import SparkSession
 
 
 def _master_configured() -> bool:
-    """Whether spark-submit (or the environment) already chose a master."""
-    import os
-    return "--master" in os.environ.get("PYSPARK_SUBMIT_ARGS", "") or bool(os.environ.get("MASTER"))
+    """Whether a master is already chosen (spark-submit passes it as a Spark setting)."""
+    from pyspark import SparkConf
+    return SparkConf().contains("spark.master")
 
 
 def main(argv: list[str] | None = None) -> int:
