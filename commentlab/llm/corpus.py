@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.llm import grammar_tokens, packing, trie_bpe
+from commentlab.llm import exact_dups, grammar_tokens, line_dups, near_dups, packing, trie_bpe
 from commentlab.llm.tokens import tokenizer_file
 from commentlab.session import scratch_path
 from commentlab.sources.tables import read_table
@@ -38,3 +38,22 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     both = trie_bpe.decode_ids(trie_bpe.encode_texts(documents(spark, data_dir), tokenizer), tokenizer)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def lines_held_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines that earlier documents hold; line counts and a digest of what is left."""
+    return line_dups.without_shared_lines(documents(spark, data_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which copy of its text stays and how many there are."""
+    return exact_dups.copy_groups(documents(spark, data_dir)).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group of near copies (four-word shingles, similarity 0.8) that it belongs to."""
+    return near_dups.near_groups(documents(spark, data_dir), width=4, percent=80).select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
