@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.llm import exact_dups, grammar_tokens, line_dups, near_dups, packing, trie_bpe
+from commentlab.llm import (exact_dups, grammar_tokens, line_dups, near_dups, packing, perplexity, quality, toxicity,
+                            training, trie_bpe, warc)
 from commentlab.llm.tokens import tokenizer_file
 from commentlab.session import scratch_path
 from commentlab.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
+#: Scores from which a document counts as good, and as toxic.
+GOOD_QUALITY, TOXIC = 0.7, 0.5
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +60,36 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the group of near copies (four-word shingles, similarity 0.8) that it belongs to."""
     return near_dups.near_groups(documents(spark, data_dir), width=4, percent=80).select(
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and list their records."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality; a quarter of the labels is held out."""
+    docs, held_out = documents(spark, data_dir), training.in_fold(4, 2)
+    model = quality.fit(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    return _decided(docs.select("doc_id", held_out.alias("held_out"), quality.score(model, F.col("text")).alias("score")),
+                    GOOD_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity; a fifth of the labels is held out."""
+    docs, held_out = documents(spark, data_dir), training.in_fold(5, 0)
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    return _decided(docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model, F.col("text")).alias("score")),
+                    TOXIC)
+
+
+def _decided(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by repetition and by a language model of the whole table."""
+    return perplexity.judged(documents(spark, data_dir))

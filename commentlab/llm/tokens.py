@@ -15,14 +15,13 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 import regex
 import tiktoken
 
-from commentlab.llm.text_arrays import Texts, blocks, ranges, span_hashes
+from commentlab.llm.text_arrays import Texts, ranges, span_hashes
 
 #: Chunks kept per worker process (a power of two); beyond half of it the table starts afresh.
-TABLE_SLOTS = 1 << 22
+TABLE_SLOTS = 1 << 21
 
 #: The split patterns that the tokenizer files name.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -141,14 +140,6 @@ class ChunkEncoder:
         if chunks:
             self.table.add(np.fromiter(chunks, np.uint64, len(chunks)), *self.encode_new(list(chunks.values())))
 
-    def learn(self, column: pa.Array) -> None:
-        """Encode the unknown chunks of a whole column in one go."""
-        new: dict[int, bytes] = {}
-        for _, texts in blocks(column):
-            starts, ends, _, keys, _ = self.keyed(texts)
-            new |= self.unknown(texts, starts, ends, keys)
-        self.add(new)
-
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another (unsigned 32-bit), and the number in each text."""
         starts, ends, of, keys, odd = self.keyed(texts)

@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.llm.text_arrays import BLOCK_BYTES, blocks, ranges
-from commentlab.llm.tokens import BYTE_PATTERN, ByteBpe
+from commentlab.llm.tokens import BYTE_PATTERN, ByteBpe, byte_of_char, vocabulary
+
+#: Bytes of text whose new words share one trie.
+TRIE_BYTES = 8 << 20
 
 
 class TrieBpe(ByteBpe):
@@ -33,14 +36,9 @@ class TrieBpe(ByteBpe):
         for token in self.ranks:
             if len(token) > 3:
                 self.reach[token[-4:]] = max(len(token), self.reach.get(token[-4:], 0))
-        spelled = {k: token for token, k in self.ranks.items()} | {k: s.encode() for s, k in self.special.items()}
-        table = [spelled.get(k, b"") for k in range(max(spelled) + 1)]
-        self.spelled = np.frombuffer(b"".join(table), dtype=np.uint8)
-        self.widths = np.array([len(t) for t in table], dtype=np.int64)
-        self.firsts = np.cumsum(self.widths) - self.widths
         self.halves = self._halves()
         self.merged = {pair: k for k, pair in self.halves.items()}
-        self.apart = lru_cache(maxsize=1 << 20)(self._apart)
+        self.apart = lru_cache(maxsize=1 << 18)(self._apart)
 
     def _halves(self) -> dict[int, tuple[int, int]]:
         """The two tokens whose merge makes each longer token."""
@@ -116,12 +114,30 @@ class TrieBpe(ByteBpe):
             ids += [self.special[parts[2 * k + 1]]] if 2 * k + 1 < len(parts) else []
         return np.array(ids, dtype="<u4")
 
+
+class Decoder:
+    """Spells ids out as bytes."""
+
+    def __init__(self, path: str) -> None:
+        (ordinary, special), of = vocabulary(path), byte_of_char()
+        spelled = {k: bytes(of[c] for c in t) for t, k in ordinary.items()} | {k: t.encode() for t, k in special.items()}
+        table = [spelled.get(k, b"") for k in range(max(spelled) + 1)]
+        self.spelled = np.frombuffer(b"".join(table), dtype=np.uint8)
+        self.widths = np.array([len(t) for t in table], dtype=np.int64)
+        self.firsts = np.cumsum(self.widths) - self.widths
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that ids stand for, and each id's end in them."""
         ends = np.cumsum(self.widths[ids])
         return self.spelled[ranges(self.firsts[ids], self.widths[ids])], ends
 
 
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """This worker's decoder, kept between tasks."""
+    return Decoder(path)
+
+
 @lru_cache(maxsize=2)
 def trie_bpe(path: str) -> TrieBpe:
     """This worker's encoder, kept between tasks."""
@@ -136,8 +152,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = trie_bpe(tokenizer)
         for batch in batches:
-            encoder.learn(batch.column(1))  # all new words of the batch share one trie
-            for first, texts in blocks(batch.column(1)):
+            for first, texts in blocks(batch.column(1), TRIE_BYTES):
                 ids, sizes = encoder.encode(texts)
                 raw, at = ids.tobytes(), [0, *(4 * np.cumsum(sizes)).tolist()]
                 yield pa.RecordBatch.from_arrays(
@@ -151,10 +166,10 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids, decoded): adds the text of each row's ids; bytes that form no character become U+FFFD."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = trie_bpe(tokenizer)
+        spell = decoder(tokenizer)
         for batch in batches:
             for first, rows in blocks(batch.column(1), 2 * BLOCK_BYTES):
-                text, ends = encoder.decode(rows.data.view("<u4"))
+                text, ends = spell.decode(rows.data.view("<u4"))
                 raw, at = text.tobytes(), np.concatenate(([0], ends))[rows.bounds // 4].tolist()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(rows)), batch.column(1).slice(first, len(rows)),
