@@ -35,9 +35,9 @@ SYMBOL[list(b"#*$%&|<>")] = True
 
 
 def language_keys(column: pa.Array) -> np.ndarray:
-    """A 24-bit number for each row's language; NULL is a language of its own."""
+    """A 20-bit number for each row's language; NULL is a language of its own."""
     known: dict = {}
-    return np.array([known.setdefault(x, zlib.crc32(repr(x).encode()) & 0xFFFFFF) if x not in known else known[x]
+    return np.array([known.setdefault(x, zlib.crc32(repr(x).encode()) & 0xFFFFF) if x not in known else known[x]
                      for x in column.to_pylist()], dtype=np.uint64)
 
 
@@ -224,5 +224,6 @@ def judged(docs: DataFrame) -> DataFrame:
     medians = rows.filter("NOT base_failed").groupBy("language").agg(
         F.percentile_approx("bits_per_byte", 0.5, 10_000).alias("median"))
     within = F.col("bits_per_byte").between(LOWER_BAND * F.col("median"), UPPER_BAND * F.col("median"))
-    return rows.join(medians, "language", "left").select(
+    # Languages are 20-bit numbers, so there are never more medians than a broadcast can hold.
+    return rows.join(F.broadcast(medians), "language", "left").select(
         "doc_id", *MEASURES, "base_failed", "bits_per_byte", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))
