@@ -32,7 +32,7 @@ DECAY, REACH = 0.6, 3
 SLICE = 1 << 18
 
 #: Letters a to z are 1 to 26, all characters outside ASCII 27; what is 0 may stand inside a word and is skipped.
-LETTER = np.zeros(256, dtype=np.int32)
+LETTER = np.zeros(256, dtype=np.uint8)
 LETTER[97:123] = np.arange(1, 27)
 LETTER[192:] = 27
 BASE = 28
@@ -55,13 +55,13 @@ class Words:
 
     def subsequences(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(word, code, weight) of every three-letter subsequence within reach."""
-        n, word = len(self.letters), np.repeat(np.arange(len(self.starts)), self.sizes)
+        letters, word = self.letters.astype(np.int64), np.repeat(np.arange(len(self.starts)), self.sizes)
         out = []
         for i in range(1, REACH + 1):
             for j in range(i + 1, i + REACH + 1):
-                if n > j:
+                if len(letters) > j:
                     at = np.flatnonzero(word[j:] == word[:-j])
-                    code = (self.letters[at] * BASE + self.letters[at + i]) * BASE + self.letters[at + j]
+                    code = (letters[at] * BASE + letters[at + i]) * BASE + letters[at + j]
                     out.append((word[at], code, np.full(len(at), DECAY ** (j - 2))))
         return tuple(map(np.concatenate, zip(*out))) if out else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
@@ -145,13 +145,23 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(texts: Texts, labels: np.ndarray, weights: np.ndarray) -> ToxicityModel:
+def words_of_all(column: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of a whole column, and a hash of each."""
+    parts, hashes, letters = [], [], 0
+    for first, texts in blocks(column):
+        w = words_of(texts)
+        hashes.append(span_hashes(w.letters, w.starts, w.starts + w.sizes))
+        parts.append((w.letters, w.starts + letters, w.sizes, w.text + first, w.sentence))
+        letters += len(w.letters)
+    return Words(*map(np.concatenate, zip(*parts))), np.concatenate(hashes)
+
+
+def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     """Fit on a sample of texts with labels 0 and 1; without both, every score is the label's share."""
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return ToxicityModel(np.zeros(BASE ** 3), np.array([0, 0, np.log(share / (1 - share))]))
-    words = words_of(texts)
-    names = span_hashes(words.letters.astype(np.uint8), words.starts, words.starts + words.sizes)
+    words, names = words_of_all(texts)
     kinds, first, kind = np.unique(names, return_index=True, return_inverse=True)
     pairs = np.unique(kind * len(texts) + words.text)  # each word once per text
     toxic = labels[pairs % len(texts)] == 1
@@ -193,7 +203,7 @@ def train(texts: Texts, labels: np.ndarray, weights: np.ndarray) -> ToxicityMode
         w = _svm(np.column_stack([z, np.ones(len(z))]), y, np.where(y > 0, (y < 0).sum() / max(1, (y > 0).sum()) / 2, 1.0))
         table = spread(root @ w[:-1])
     model = ToxicityModel(table, np.zeros(3))
-    model.curve = _logistic(model.evidence(texts), labels, weights)
+    model.curve = _logistic(np.concatenate([model.evidence(t) for _, t in blocks(texts)]), labels, weights)
     return model
 
 
@@ -202,8 +212,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = labelled_texts(docs, labels, "toxic", TRAINING_ROWS).toArrow()
     if not len(rows):
         return ToxicityModel(np.zeros(BASE ** 3), np.zeros(3))
-    (_, texts), = blocks(rows["text"].combine_chunks(), 1 << 40)
-    return train(texts, rows["label"].to_numpy(), rows["weight"].to_numpy())
+    return train(rows["text"].combine_chunks(), rows["label"].to_numpy(), rows["weight"].to_numpy())
 
 
 def score(model: ToxicityModel, text: Column) -> Column:
