@@ -173,7 +173,9 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                      pa.array([s.tobytes() for s in shingle_sets(texts, width)], pa.binary())], names=["id", "shingles"])
 
     paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(paired, "doc_id", "left_semi")
+    # The list of paired documents grows with the corpus, so it is never broadcast.
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
+        paired.hint("merge"), "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(shingles, "id long, shingles binary").dropDuplicates(["id"]), "sets")
 
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
