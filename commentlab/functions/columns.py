@@ -56,16 +56,10 @@ def valid_comment(df: DataFrame, text_col: str = "comment_text", target_col: str
             & id_is_valid(df, id_col))
 
 
-def as_double(c: Column | str, numeric: bool = True) -> Column:
-    """A score as double; non-numeric text becomes NULL instead of failing."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast("double") if numeric else c.try_cast("double")
-
-
 def binarize(score: Column | str, threshold: float = TOXIC_THRESHOLD) -> Column:
-    """0 below the threshold, otherwise 1: the threshold itself, NaN and NULL give 1."""
+    """0 below the threshold, otherwise 1: the threshold itself, NaN, NULL and text that is no number give 1."""
     score = F.col(score) if isinstance(score, str) else score
-    return F.when(score < F.lit(threshold), F.lit(0)).otherwise(F.lit(1)).cast("int")
+    return F.when(score.try_cast("double") < F.lit(threshold), F.lit(0)).otherwise(F.lit(1)).cast("int")
 
 
 def is_toxic(score: Column | str, threshold: float = TOXIC_THRESHOLD) -> Column:
@@ -88,7 +82,8 @@ def argmax_label(columns: list[str], fallback: str = FALLBACK_CLASS, *,
     Default rules: each candidate is ``(score, name)`` plus ``(0.0, fallback)``;
     candidates compare by score, then by name in byte order, so ties go to the
     greatest name and NaN beats every number. NULL scores count as 0.0 unless
-    ``null_as_zero`` is False, in which case they never win.
+    ``null_as_zero`` is False, in which case they never win. Text that is no
+    number counts as NULL.
 
     With ``require_positive`` NULL and NaN count as 0.0 and the fallback is
     returned unless some score exceeds zero.
@@ -96,7 +91,7 @@ def argmax_label(columns: list[str], fallback: str = FALLBACK_CLASS, *,
     source = source or {}
 
     def score(name: str) -> Column:
-        return source.get(name, F.col(name)).cast("double")
+        return source.get(name, F.col(name)).try_cast("double")
 
     if require_positive:
         cands = [F.struct(F.when(F.isnan(score(c)), F.lit(0.0))

@@ -123,7 +123,7 @@ def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score
         row = ranked.agg(
             F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
                    F.sum(F.col("pos") * (F.col("off") + F.col("neg_in") + 0.5 * F.col("neg")))
-                   / (F.sum("pos") * F.sum("neg"))).alias("auc")).collect()[0]
+                   / (F.sum("pos").cast("double") * F.sum("neg"))).alias("auc")).collect()[0]
     finally:
         per_score.unpersist()
     return spark.createDataFrame([(row.auc,)], "auc double")

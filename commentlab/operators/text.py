@@ -11,9 +11,6 @@ from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Schema of Spark ML's vector type when written as JSON.
-_VECTOR_JSON = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def tokenize(df: DataFrame, input_col: str = "comment_text", output_col: str = "words") -> DataFrame:
     """Lower-case and split at every single whitespace character (space, \\t, \\n, \\r, \\f, \\v).
@@ -22,7 +19,9 @@ def tokenize(df: DataFrame, input_col: str = "comment_text", output_col: str = "
     tokens at the end are dropped; punctuation stays attached. NULL text must be
     filtered out first.
     """
-    return Tokenizer(inputCol=input_col, outputCol=output_col).transform(df)
+    # Spark's own lower() does not depend on the JVM's locale; the tokenizer's does.
+    lowered = df.withColumn("_lowered", F.lower(F.col(input_col)))
+    return Tokenizer(inputCol="_lowered", outputCol=output_col).transform(lowered).drop("_lowered")
 
 
 def remove_stop_words(df: DataFrame, input_col: str = "words", output_col: str = "stop_free") -> DataFrame:
@@ -47,7 +46,7 @@ def sparse_entries(df: DataFrame, vector_col: str, index_col: str = "bucket",
                    value_col: str = "n", keep: list[str] | None = None) -> DataFrame:
     """One row per non-zero entry of a vector column, read without densifying it."""
     keep = keep or []
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), f"struct<v:{_VECTOR_JSON}>")["v"]
+    parsed = F.unwrap_udt(F.col(vector_col))
     pairs = F.arrays_zip(parsed["indices"].alias("i"), parsed["values"].alias("x"))
     return (df.select(*keep, F.explode(pairs).alias("_e"))
             .select(*keep, F.col("_e.i").cast("int").alias(index_col),

@@ -25,7 +25,7 @@ def thread_nodes(comment_rows: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.min("parent_id").alias("parent_id")))
 
 
-def thread_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_roots(nodes: DataFrame) -> DataFrame:
     """``id, root_id, depth`` for every node; NULL root and depth on or into a cycle.
 
     A parent that is not a node ends the walk at the child, which is then a root.
@@ -42,9 +42,7 @@ def thread_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     pending = start.filter(F.col("anc").isNotNull()).checkpoint()
     resolved = resolved.checkpoint()
     done_parts = [resolved]
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         # Pointers of unresolved ancestors, and answers of all nodes resolved so far
         # (a doubled pointer can land on a node resolved in any earlier round).
         hop = pending.select(F.col("id").alias("a_id"), F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"))

@@ -24,6 +24,7 @@ from commentlab.functions.columns import is_toxic, utc_hour
 from commentlab.operators import clean, labels, votes
 from commentlab.plans import prepare, scoring
 from commentlab.sources import csv_lines
+from commentlab.plans.report import path_exists
 from commentlab.sources.tables import stream_table
 
 
@@ -151,13 +152,11 @@ def ingest_csv_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         names = batch.select("file_name").distinct()
-        try:
+        if path_exists(spark, registry_dir):  # it does not before the first batch
             seen = spark.read.parquet(registry_dir).filter(F.col("batch") < batch_id).select("file_name")
             names = names.join(seen, "file_name", "left_anti")
-        except Exception as err:  # the registry does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        lines = batch.join(names, "file_name", "left_semi")
+        # A file that is delivered twice within the batch brings each line twice.
+        lines = batch.join(names, "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])
         # Parse once; the records and the quarantine are both read from it.
         parsed = csv_lines.parse_records(lines).persist()
         try:
