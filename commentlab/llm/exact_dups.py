@@ -143,8 +143,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     The row with the smallest doc_id stays, once if it is repeated.
     """
-    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.hex("_digest"))
-    marked = docs.withColumn("_digest", text_digest(F.col("text"))).withColumn("_key", key)
-    kept = copy_groups(docs).filter("doc_id <=> keep_id").select(
-        F.concat_ws(":", F.col("doc_id").cast("string"), F.hex("digest")).alias("_key"))
-    return marked.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    key = lambda digest: F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(digest)).alias("key")
+    marked = docs.select(F.struct("*").alias("row"), key(text_digest(F.col("text"))))
+    kept = copy_groups(docs).filter("doc_id <=> keep_id").select(key(F.col("digest")))
+    return marked.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
