@@ -21,7 +21,7 @@ from commentlab.llm.text_arrays import BLOCK_BYTES, blocks, ranges
 from commentlab.llm.tokens import BYTE_PATTERN, ByteBpe, byte_of_char, vocabulary
 
 #: Bytes of text whose new words share one trie.
-TRIE_BYTES = 8 << 20
+TRIE_BYTES = 2 << 20
 
 
 class TrieBpe(ByteBpe):
