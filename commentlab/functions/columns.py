@@ -129,3 +129,15 @@ def utc_hour(ts: Column | str) -> Column:
     """The start of the UTC hour holding a timestamp, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_seconds(F.floor(F.unix_timestamp(ts) / F.lit(3600)) * F.lit(3600))
+
+
+def utc_month(ts: Column | str) -> Column:
+    """The first day of the UTC month holding a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_timestamp(ts) / F.lit(86400)).cast("int")), "month")
+
+
+def mentioned(identities: list[str]) -> Column:
+    """The identity columns whose score is at least 0.5; NULL and NaN scores don't count."""
+    return F.array_compact(F.array(*[
+        F.when((F.col(c) >= 0.5) & ~F.isnan(c), F.lit(c)) for c in identities]))

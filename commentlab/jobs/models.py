@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.functions.columns import binarize, topic_label, type_label
+from commentlab.functions.columns import ALL_IDENTITY_COLUMNS, binarize, mentioned, topic_label, type_label
 from commentlab.operators import clean
 from commentlab.plans import comparison, modeling, prepare
 from commentlab.sources.tables import comment_rows
@@ -129,3 +129,15 @@ def metrics_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     rates.count()
     table.unpersist()
     return rates
+
+
+def identity_false_positive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias audit of the tuned toxic-or-not LR: wrongly flagged test rows per mentioned identity."""
+    prepared = prepare.prepare_comments(comment_rows(spark, data_dir),
+                                        keep={"mentions": mentioned(ALL_IDENTITY_COLUMNS)})
+    table = modeling.modelling_table(prepared)
+    result = modeling.run_experiment(table, "target", "lr", "LR_target", keep=["mentions"])
+    rates = comparison.false_positives_by_mention(result.predictions, ALL_IDENTITY_COLUMNS).persist()
+    rates.count()
+    table.unpersist()
+    return rates

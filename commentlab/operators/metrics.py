@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentlab.session import checkpoint_dir
+
 # Words the rule-based stand-in predictor looks for.
 RULE_WORDS_TOXIC = ["idiot", "moron", "stupid", "liar", "scum", "trash"]
 RULE_WORDS_INSULT = ["idiot", "moron", "stupid", "liar"]
@@ -37,22 +39,21 @@ def confusion_cells(pairs: DataFrame, label_col: str = "label", prediction_col:
                     classes: list | None = None) -> DataFrame:
     """Rows per (label, prediction), zero-filled over all classes.
 
-    The class list is every value seen as a label or prediction (or the given
-    ``classes``); it is gathered into one small array and expanded to the k x k
-    grid, then the counted cells are joined on.
+    The class list is every value seen as a label or prediction, or the given
+    ``classes``. The counted cells, at most k x k, are gathered into one row and
+    spread over the full grid from there, so the predictions are read once.
     """
     counts = (pairs.groupBy(F.col(label_col).alias("label"), F.col(prediction_col).alias("prediction"))
               .agg(F.count(F.lit(1)).alias("n")))
-    if classes is None:
-        class_arr = counts.select(F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("c"))
-    else:
-        spark = pairs.sparkSession
-        dtype = pairs.schema[label_col].dataType.simpleString()
-        class_arr = spark.range(1).select(F.array(*[F.lit(c).cast(dtype) for c in classes]).alias("c"))
-    grid = (class_arr.select(F.explode("c").alias("label"), "c")
-            .select("label", F.explode("c").alias("prediction")))
-    return (grid.join(counts, ["label", "prediction"], "left")
-            .select("label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    seen = F.array_union(F.collect_set("label"), F.collect_set("prediction"))
+    if classes is not None:
+        seen = F.array(*[F.lit(c).cast(pairs.schema[label_col].dataType) for c in classes])
+    cell = F.struct("label", "prediction")
+    grid = (counts.agg(seen.alias("c"), F.map_from_entries(F.collect_list(F.struct(cell, "n"))).alias("counted"))
+            .select(F.explode("c").alias("label"), "c", "counted")
+            .select("label", F.explode("c").alias("prediction"), "counted"))
+    return grid.select("label", "prediction",
+                       F.coalesce(F.try_element_at("counted", cell), F.lit(0)).cast("bigint").alias("n"))
 
 
 def _safe_div(num: Column, den: Column) -> Column:
@@ -127,3 +128,27 @@ def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score
     finally:
         per_score.unpersist()
     return spark.createDataFrame([(row.auc,)], "auc double")
+
+
+def threshold_curve(scored: DataFrame, label_col: str = "label", score_col: str = "score") -> DataFrame:
+    """``threshold, n_flagged, n_caught, precision, recall`` for every distinct score.
+
+    Rows are flagged when their score is at or above the threshold; recall is
+    NULL without positive rows. The running totals are built like those of
+    ``roc_auc``: inside score ranges, plus the totals of the ranges above.
+    """
+    checkpoint_dir(scored.sparkSession)
+    ranged = (scored.groupBy(F.col(score_col).cast("double").alias("threshold"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label_col).cast("long")).alias("pos"))
+              .repartitionByRange("threshold").withColumn("b", F.spark_partition_id()).checkpoint())
+    higher = Window.orderBy(F.col("top").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = (ranged.groupBy("b").agg(F.max("threshold").alias("top"), F.sum("n").alias("n"), F.sum("pos").alias("pos"))
+             .select("b", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("n_above"),
+                     F.coalesce(F.sum("pos").over(higher), F.lit(0)).alias("pos_above"),
+                     F.sum("pos").over(Window.partitionBy()).alias("all_pos")))
+    inside = Window.partitionBy("b").orderBy(F.col("threshold").desc())
+    totals = ranged.select("b", "threshold", F.sum("n").over(inside).alias("n"), F.sum("pos").over(inside).alias("pos"))
+    flagged, caught = F.col("n") + F.col("n_above"), F.col("pos") + F.col("pos_above")
+    return totals.join(above, "b").select(
+        "threshold", flagged.alias("n_flagged"), caught.alias("n_caught"), (caught / flagged).alias("precision"),
+        F.when(F.col("all_pos") > 0, caught / F.col("all_pos")).alias("recall"))

@@ -6,6 +6,10 @@ count and target come later. The end state of an id depends only on its last
 add/remove and on the last rescore, so both are found with one aggregation
 per id (max over structs led by the ordering key) instead of replaying the
 sequence. Exact copies of a revision change nothing and need no removal.
+
+A merged table remembers when each comment was last revised, removed ones
+included. Later merges skip what is not newer than that, so a revision that
+arrives late never undoes a newer one.
 """
 
 from __future__ import annotations
@@ -25,15 +29,18 @@ def current_rows(comment_rows: DataFrame) -> DataFrame:
 
     Exact copies count once; an id whose top rows still differ is left out.
     Row equality is tested through a 64-bit fingerprint of all columns.
+    ``last_revised_at`` and ``removed`` are those of an earlier merge, or unset.
     """
-    rows = comment_rows.filter(F.col("id") >= 0)
+    unset = {"last_revised_at": F.lit(None).cast("timestamp"), "removed": F.lit(False)}
+    rows = comment_rows.withColumns({c: v for c, v in unset.items() if c not in comment_rows.columns}).filter("id >= 0")
+    carried = [*STATE_COLUMNS, *unset]
     fp = row_fingerprint(rows.columns)
     tac = F.col("toxicity_annotator_count")
     per_id = rows.groupBy("id").agg(
-        F.max(F.struct(tac.alias("c"), fp.alias("f"), *[F.col(c) for c in STATE_COLUMNS])).alias("top"),
+        F.max(F.struct(tac.alias("c"), fp.alias("f"), *[F.col(c) for c in carried])).alias("top"),
         F.min(F.struct((-tac).alias("c"), fp.alias("f"))).alias("low"))
     return (per_id.filter(F.col("top.f") == F.col("low.f"))
-            .select("id", *[F.col(f"top.{c}").alias(c) for c in STATE_COLUMNS]))
+            .select("id", *[F.col(f"top.{c}").alias(c) for c in carried]))
 
 
 def normalized_revisions(revisions: DataFrame) -> DataFrame:
@@ -60,37 +67,34 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def apply_revisions(current: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The comment table after all revisions: one row per id present at the end.
+    """The state of every comment after all revisions, removed ones included.
 
-    ``current`` carries a non-NULL ``_present`` column on every row.
-    ``last_revised_at`` is the time of the last revision applied to the row.
+    ``current`` comes from ``current_rows``. Revisions that are not newer than a
+    comment's ``last_revised_at`` are skipped.
     """
-    last = last_revisions(revisions)
-    both = current.join(last, "id", "full_outer")
+    both = current.join(last_revisions(revisions), "id", "full_outer")
+    since = F.col("last_revised_at")
+    newer = lambda entry: F.when(since.isNull() | (F.col(entry)["t"] > since), F.col(entry))
+    both = both.withColumns({"s": newer("s"), "r": newer("r")})
     s, r = F.col("s"), F.col("r")
-    base_present = F.col("_present").isNotNull()
-    # The row exists at the end when the last structural revision is an add, or
-    # when there is none and the base row exists.
-    exists = F.when(s.isNotNull(), s["action"] == "add").otherwise(base_present)
-    rescore_after = r.isNotNull() & (s.isNull() | (r > s))
-    from_add = s.isNotNull() & (s["action"] == "add")
+    # A comment exists at the end when it was last added, or was there and neither added nor removed.
+    exists = F.when(s.isNotNull(), s["action"] == "add").otherwise(F.coalesce(~F.col("removed"), F.lit(False)))
+    rescored = exists & r.isNotNull() & (s.isNull() | (r > s))
+    value = {c: F.when(s.isNotNull(), s[c]).otherwise(F.col(c)) for c in STATE_COLUMNS}
+    value |= {c: F.when(rescored, r[c]).otherwise(value[c]) for c in STATE_COLUMNS if c != "comment_text"}
+    return both.select("id", *[v.alias(c) for c, v in value.items()],
+                       F.when(rescored, r["t"]).otherwise(F.coalesce(s["t"], since)).alias("last_revised_at"),
+                       (~exists).alias("removed"))
 
-    def value(c: str):
-        if c == "comment_text":
-            return F.when(from_add, s[c]).otherwise(F.col(c))
-        start = F.when(from_add, s[c]).otherwise(F.col(c))
-        return F.when(rescore_after, r[c]).otherwise(start)
 
-    last_time = F.when(rescore_after, r["t"]).when(from_add, s["t"])
-    return (both.filter(exists)
-            .select("id", *[value(c).alias(c) for c in STATE_COLUMNS], last_time.alias("last_revised_at")))
+def present(merged: DataFrame) -> DataFrame:
+    """The comments of a merged table that have not been removed."""
+    return merged.filter("NOT removed").drop("removed")
 
 
 def merge_revisions(comment_rows: DataFrame, revisions: DataFrame) -> DataFrame:
     """Current rows of the comment table with the revisions applied."""
-    current = current_rows(comment_rows).withColumn("_present", F.lit(True))
-    return apply_revisions(current, revisions).select(
-        "id", "comment_text", *SCORE_COLUMNS, "toxicity_annotator_count", "last_revised_at")
+    return present(apply_revisions(current_rows(comment_rows), revisions))
 
 
 def merge_in_place(spark, table_root: str, revisions: DataFrame, initial: DataFrame | None = None) -> DataFrame:
@@ -98,7 +102,8 @@ def merge_in_place(spark, table_root: str, revisions: DataFrame, initial: DataFr
     the result as its next version; ``initial`` seeds a table with no version yet.
 
     Merging is idempotent, so rerunning with the same revisions publishes an
-    identical version.
+    identical version. The stored table keeps removed comments, marked
+    ``removed``; the returned rows leave them out.
     """
     from commentlab.sources import versioned
     base = versioned.read_current(spark, table_root)
@@ -106,5 +111,5 @@ def merge_in_place(spark, table_root: str, revisions: DataFrame, initial: DataFr
         if initial is None:
             raise FileNotFoundError(f"no table version under {table_root} and no initial rows given")
         base = initial
-    merged = merge_revisions(base, revisions)
-    return spark.read.parquet(versioned.publish(merged, table_root))
+    merged = apply_revisions(current_rows(base), revisions)
+    return present(spark.read.parquet(versioned.publish(merged, table_root)))

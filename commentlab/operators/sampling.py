@@ -1,19 +1,21 @@
 """Sampling, shuffling, splitting and cross-validation folds.
 
-Two kinds of randomness are used on purpose:
+Three kinds of randomness are used on purpose:
 
 * Per-row draws (``bernoulli_sample``, ``downsample_class``, ``shuffle_positions``)
   use Spark's seeded ``rand``, applied right after the scan where the row order of
   each input split is fixed, so a retried task redraws the same values. Repeated
   rows are separate draws.
-* Key-based choices (``split_by_key``, ``assign_folds``, ``keep_by_content``)
-  hash the key, so all copies of a comment go the same way and the result is
+* ``keep_by_position`` hashes a row's place in its file: repeated rows are separate
+  draws, and batch and streaming runs over the same files agree.
+* Key-based choices (``split_by_key``, ``assign_folds``) hash the key, so all copies of a comment go the same way and the result is
   independent of partitioning, row order and streaming batch boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlab.functions.hashing import uniform, uniform_row
@@ -39,17 +41,31 @@ def downsample_class(df: DataFrame, label_col: str, fractions: dict, seed: int =
     return df.filter(F.rand(seed) < keep)
 
 
-def keep_by_content(df: DataFrame, label_col: str, fractions: dict, columns: list[str],
-                    salt: str = SAMPLE_SALT) -> DataFrame:
-    """Class-wise sampling decided by a hash of the row's content.
+def row_position(df: DataFrame, key_col: str = "id") -> list[Column]:
+    """Columns that tell the rows of Parquet files apart: file, place in it and key.
 
-    The decision depends only on the row itself, so a row gets the same answer
-    in a batch run, in any streaming micro-batch and after any restart.
+    Other inputs have no such places. There a row is told by its content, so that
+    exact copies of a row count as the same one.
+    """
+    place = ["_metadata.file_name", "_metadata.row_index"]
+    try:
+        df.select(*place)
+    except AnalysisException:
+        return [F.col(c) for c in df.columns]
+    return [*map(F.col, place), F.col(key_col)]
+
+
+def keep_by_position(df: DataFrame, label: Column, fractions: dict, salt: str = SAMPLE_SALT) -> DataFrame:
+    """Keep rows of each class with its own probability (classes not listed: all kept).
+
+    ``df`` must come straight from its reader. The draw depends on the row's
+    place alone, so a row gets the same answer in a batch run, in any streaming
+    micro-batch and after any restart.
     """
     keep = F.lit(1.0)
     for value, frac in fractions.items():
-        keep = F.when(F.col(label_col) == F.lit(value), F.lit(float(frac))).otherwise(keep)
-    return df.filter(uniform_row(columns, salt) < keep)
+        keep = F.when(label == F.lit(value), F.lit(float(frac))).otherwise(keep)
+    return df.filter(uniform_row(row_position(df), salt) < keep)
 
 
 def split_by_key(df: DataFrame, key_col: str = "id", test_fraction: float = 0.2,

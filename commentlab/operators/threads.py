@@ -1,14 +1,15 @@
 """Reply threads: root and depth of every comment by following parent links.
 
-Pointer doubling: every unresolved node keeps a pointer to a far ancestor and
-the distance to it; each round joins the pointers with themselves, doubling
-the distance covered, so a chain of length L resolves in about log2(L)
-rounds instead of L. Resolved nodes leave the working set. Nodes whose
-pointers never reach a root (cycles, or chains into a cycle) stop making
-progress: a round that resolves nothing ends the loop, and they get NULL.
-
-Each round's result is checkpointed to the shared checkpoint folder, which
-keeps the plan short and lets a lost executor recompute one round only.
+Pointer doubling: every node keeps a pointer to an ancestor and the distance to
+it; a root points at itself. Each round looks up the pointers' own pointers,
+doubling the distance covered, so a chain of length L is done in about log2(L)
+rounds instead of L. Nodes that have reached a root leave the working set. As
+long as any node can still reach one, some node does so in each round; so a
+round without such a node ends the loop, and what is left (cycles, or chains
+into a cycle) gets NULL.
+
+Each round is one join on the pointer, whose busy ancestors Spark can split, and
+one checkpoint to the shared folder, so that a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -30,36 +31,26 @@ def thread_roots(nodes: DataFrame) -> DataFrame:
 
     A parent that is not a node ends the walk at the child, which is then a root.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    ids = nodes.select(F.col("id").alias("pid"))
-    # A node whose parent is missing or not a node is a root.
-    linked = nodes.join(ids, nodes.parent_id == ids.pid, "left")
-    start = linked.select("id", F.when(F.col("pid").isNotNull(), F.col("parent_id")).alias("anc"),
-                          F.lit(1).alias("dist"))
-    resolved = (start.filter(F.col("anc").isNull())
-                .select("id", F.col("id").alias("root_id"), F.lit(0).alias("depth")))
-    pending = start.filter(F.col("anc").isNotNull()).checkpoint()
-    resolved = resolved.checkpoint()
-    done_parts = [resolved]
-    while not pending.isEmpty():
-        # Pointers of unresolved ancestors, and answers of all nodes resolved so far
-        # (a doubled pointer can land on a node resolved in any earlier round).
-        hop = pending.select(F.col("id").alias("a_id"), F.col("anc").alias("a_anc"), F.col("dist").alias("a_dist"))
-        known = resolved.select(F.col("id").alias("r_id"), "root_id", F.col("depth").alias("r_depth"))
-        step = (pending.join(known, pending.anc == known.r_id, "left")
-                .join(hop, pending.anc == hop.a_id, "left"))
-        newly = (step.filter(F.col("r_id").isNotNull())
-                 .select("id", "root_id", (F.col("dist") + F.col("r_depth")).alias("depth"))).checkpoint()
-        still = (step.filter(F.col("r_id").isNull())
-                 .select("id", F.col("a_anc").alias("anc"), (F.col("dist") + F.col("a_dist")).alias("dist")))
-        if newly.isEmpty():
+    checkpoint_dir(nodes.sparkSession)
+    nodes = nodes.checkpoint()
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    top = nodes.filter("parent_id IS NULL").select(
+        "id", F.col("id").alias("ancestor"), zero.alias("distance"), F.lit(True).alias("done"))
+    parents = nodes.select(F.col("id").alias("found"))
+    is_root = F.col("found").isNull()
+    replies = nodes.filter("parent_id IS NOT NULL").join(parents, F.col("parent_id") == F.col("found"), "left").select(
+        "id", F.coalesce("found", "id").alias("ancestor"), F.when(is_root, zero).otherwise(one).alias("distance"),
+        is_root.alias("done")).checkpoint()
+    settled, pending = top.union(replies.filter("done")), replies.filter("NOT done")
+    while True:
+        onward = settled.union(pending).toDF("ancestor", "next", "further", "next_done")
+        moved = pending.join(onward, "ancestor").select(
+            "id", F.col("next").alias("ancestor"), (F.col("distance") + F.col("further")).alias("distance"),
+            F.col("next_done").alias("done")).checkpoint()
+        arrived = moved.filter("done")
+        if arrived.isEmpty():
             break
-        done_parts.append(newly)
-        resolved = resolved.unionByName(newly)
-        pending = still.checkpoint()
-    out = done_parts[0]
-    for part in done_parts[1:]:
-        out = out.unionByName(part)
-    return (nodes.select("id").join(out, "id", "left")
-            .select("id", "root_id", F.col("depth").cast("int").alias("depth")))
+        settled, pending = settled.union(arrived), moved.filter("NOT done")
+    return settled.union(pending).select(
+        "id", F.when(F.col("done"), F.col("ancestor")).alias("root_id"),
+        F.when(F.col("done"), F.col("distance").cast("int")).alias("depth"))

@@ -8,13 +8,13 @@ scan; nothing is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentlab.functions.columns import REQUIRED_COLUMNS
+from commentlab.functions.columns import REQUIRED_COLUMNS, binarize
 from commentlab.operators.clean import filter_valid
 from commentlab.operators.labels import with_labels
-from commentlab.operators.sampling import keep_by_content
+from commentlab.operators.sampling import keep_by_position
 
 PREPARED_COLUMNS = ["id", "target", "comment_text", "toxicity_type", "toxicity_topic"]
 
@@ -34,23 +34,18 @@ def check_required_columns(df: DataFrame, required: list[str] | None = None) ->
 
 def prepare_comments(comment_rows: DataFrame, nontoxic_fraction: float = 0.5, *,
                      null_as_zero: bool = True, require_positive: bool = False,
-                     downsample: bool = True) -> DataFrame:
+                     downsample: bool = True, keep: dict[str, Column] | None = None) -> DataFrame:
     """Prepared rows: ``id, target (0/1), comment_text, toxicity_type, toxicity_topic``.
 
     Non-toxic rows are kept with probability ``nontoxic_fraction`` by a hash of
-    the whole input row, so the same row is kept or dropped identically in batch
-    and streaming runs and after restarts.
+    their place in the input files, so that repeated rows are separate draws and
+    a row is kept or dropped alike in batch and streaming runs and after
+    restarts. ``keep`` adds columns computed from the input row.
     """
     check_required_columns(comment_rows)
-    source_cols = comment_rows.columns
-    labelled = with_labels(filter_valid(comment_rows), null_as_zero=null_as_zero,
-                           require_positive=require_positive)
     if downsample:
-        labelled = keep_by_content(labelled, "target_label", {0: nontoxic_fraction}, source_cols)
+        comment_rows = keep_by_position(comment_rows, binarize("target"), {0: nontoxic_fraction})
+    labelled = with_labels(filter_valid(comment_rows), null_as_zero=null_as_zero,
+                           require_positive=require_positive).withColumns(keep or {})
     return labelled.select("id", F.col("target_label").alias("target"), "comment_text",
-                           "toxicity_type", "toxicity_topic")
-
-
-def write_prepared(prepared: DataFrame, path: str) -> None:
-    """Write the prepared table as Parquet; an existing path is an error."""
-    prepared.write.mode("errorifexists").parquet(path)
+                           "toxicity_type", "toxicity_topic", *(keep or {}))

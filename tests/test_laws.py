@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from commentlab.jobs import cleaning, ingest, models, sampling, text
 from commentlab.operators import revisions
+from commentlab.plans import prepare
 from commentlab.sources.tables import comment_rows
 
 _STOP: set[str] = set()
@@ -188,6 +189,34 @@ def test_merge_revisions_matches_sequential_replay(spark):
     assert {r.id for r in again.collect()} == set(state)
 
 
+def test_late_revisions_do_not_undo_newer_ones(spark, tmp_path):
+    # Made-up comments and revisions; each list is merged on its own, in this order.
+    schema = "id long, comment_text string, target double, toxicity_annotator_count long"
+    zeros = {c: F.lit(0.0) for c in revisions.SCORE_COLUMNS[1:]}
+    base = spark.createDataFrame([(1, "one", 0.1, 5), (2, "two", 0.2, 5), (3, "three", 0.3, 5)], schema).withColumns(zeros)
+    day = lambda d: dt.datetime(2018, 1, d)
+    deliveries = [[(1, "one", 0.9, 6, day(5), "rescore"), (2, None, None, None, day(5), "remove")],
+                  [(1, "one", 0.4, 9, day(2), "rescore"), (2, "two", 0.5, 9, day(2), "add"),
+                   (3, "three", 0.6, 9, day(2), "rescore")],
+                  [(2, "two again", 0.7, 1, day(6), "add")]]
+    for rows in deliveries:
+        revs = spark.createDataFrame(rows, schema + ", revised_at timestamp, action string").withColumns(zeros)
+        merged = revisions.merge_in_place(spark, str(tmp_path / "table"), revs, initial=base)
+    got = {r.id: (r.comment_text, r.target, r.last_revised_at) for r in merged.collect()}
+    assert got == {1: ("one", 0.9, day(5)), 2: ("two again", 0.7, day(6)), 3: ("three", 0.6, day(2))}
+
+
+def test_copies_of_a_row_are_separate_draws(spark, tmp_path, data_dir):
+    path = str(tmp_path / "copies")
+    one = comment_rows(spark, data_dir).filter("target < 0.5 AND id >= 0 AND comment_text IS NOT NULL").limit(1)
+    one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("copy").write.parquet(path)
+    prepared = prepare.prepare_comments(spark.read.parquet(path))
+    assert 400 < prepared.count() < 600
+    assert prepared.count() == prepared.count()
+    plan = prepared._jdf.queryExecution().executedPlan().toString()
+    assert "publication_id" not in plan
+
+
 def test_models_beat_majority(spark, data_dir):
     for job in (models.logreg_binary, models.forest_binary):
         out = job(spark, data_dir).collect()

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentlab.jobs import evaluation, models, scoring as scoring_jobs
+from commentlab.operators import metrics
 from commentlab.plans import comparison, modeling, scoring
 
 
@@ -70,6 +71,48 @@ def test_rated_comment_check(spark, data_dir):
     assert math.isclose(row.weighted_recall, row.accuracy, rel_tol=1e-12)
 
 
+def test_threshold_curve_equals_brute_force(spark):
+    # Made-up scores with ties.
+    rows = [(k % 3 == 0 and 1 or 0, (k * 7 % 10) / 10) for k in range(40)]
+    got = sorted(tuple(r) for r in metrics.threshold_curve(
+        spark.createDataFrame(rows, "label int, score double")).collect())
+    positives = sum(y for y, _ in rows)
+    want = []
+    for t in sorted({p for _, p in rows}):
+        hit = [y for y, p in rows if p >= t]
+        want.append((t, len(hit), sum(hit), sum(hit) / len(hit), sum(hit) / positives))
+    assert got == want
+    none = metrics.threshold_curve(spark.createDataFrame([(0, 0.5)], "label int, score double")).collect()
+    assert [tuple(r) for r in none] == [(0.5, 1, 0, 0.0, None)]
+
+
+def test_rated_comment_reports_agree_with_the_summary(spark, data_dir):
+    total = scoring_jobs.evaluate_on_rated_comments(spark, data_dir).collect()[0]
+    lowest = scoring_jobs.toxicity_threshold_curve(spark, data_dir).orderBy("threshold").first()
+    assert (lowest.n_flagged, lowest.recall) == (total.n_test, 1.0)
+    months = scoring_jobs.model_drift_by_month(spark, data_dir).collect()
+    assert sum(m.n_test for m in months) == total.n_test and all(m.month.day == 1 for m in months)
+    assert math.isclose(sum(m.n_test * m.accuracy for m in months) / total.n_test, total.accuracy, abs_tol=0.01)
+    if len(months) == 1:
+        assert math.isclose(months[0].weighted_f1, total.weighted_f1, abs_tol=0.01)
+
+
+def test_false_positives_by_mention(spark):
+    # Made-up predictions: a row may mention several identities or none.
+    rows = [("0", "1", ["black", "female"]), ("0", "0", ["female"]), ("1", "1", ["female"]), ("0", "0", [])]
+    frame = spark.createDataFrame(rows, "label string, prediction string, mentions array<string>")
+    got = {r.identity: tuple(r)[1:] for r in
+           comparison.false_positives_by_mention(frame, ["black", "female", "white"]).collect()}
+    assert got == {"black": (1, 1, 1, 1.0, 3, 0.0), "female": (3, 2, 1, 0.5, 1, 0.0), "white": (0, 0, 0, None, 4, 1 / 3)}
+
+
+def test_identity_audit_covers_the_test_rows(spark, data_dir):
+    n_test = models.experiment_lr_target(spark, data_dir).first().n_test
+    rates = models.identity_false_positive_rates(spark, data_dir).collect()
+    assert len(rates) == 24
+    assert all(r.n_mentioned + r.n_other == n_test and r.n_flagged <= r.n_nontoxic <= r.n_mentioned for r in rates)
+
+
 def test_topic_breakdown_adds_up_to_the_experiment(spark, data_dir):
     exp = models.experiment_lr_target(spark, data_dir).collect()[0]
     by_topic = models.metrics_by_topic(spark, data_dir).collect()

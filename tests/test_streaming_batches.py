@@ -45,7 +45,7 @@ def test_prepare_over_batches_and_restart(spark, data_dir, work):
         shutil.copy(os.path.join(staged, f), landing)
     out = jobs.prepare_stream(spark, landing, f"{work}/prep-sink", f"{work}/prep-ckpt", max_files_per_trigger=1)
     cols = ["id", "target", "comment_text", "toxicity_type", "toxicity_topic"]
-    assert _rows(out, cols) == _rows(prepare.prepare_comments(src), cols)
+    assert _rows(out, cols) == _rows(prepare.prepare_comments(spark.read.parquet(landing)), cols)
 
 
 def test_label_counts_and_windows_over_batches(spark, data_dir, work):
