@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import regex
@@ -167,11 +167,15 @@ class ByteBpe(ChunkEncoder):
         ordinary, self.special = vocabulary(path)
         of = byte_of_char()
         self.ranks = {bytes(of[c] for c in token): k for token, k in ordinary.items()}
-        self.bpe = tiktoken.Encoding("byte_bpe", pat_str=BYTE_PATTERN, mergeable_ranks=self.ranks,
-                                     special_tokens=self.special)
         self.opens = np.zeros(max([*self.ranks.values(), *self.special.values()]) + 1, dtype=bool)
         self.opens[[k for token, k in self.ranks.items() if token[:1] == b" "]] = True
 
+    @cached_property
+    def bpe(self) -> tiktoken.Encoding:
+        """Made on first use, as encoders with their own merging never need it."""
+        return tiktoken.Encoding("byte_bpe", pat_str=BYTE_PATTERN, mergeable_ranks=self.ranks,
+                                 special_tokens=self.special)
+
     def whole(self, text: str) -> np.ndarray:
         return np.asarray(self.bpe.encode(text, allowed_special="all"), dtype="<u4")
 

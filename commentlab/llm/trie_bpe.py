@@ -38,7 +38,7 @@ class TrieBpe(ByteBpe):
                 self.reach[token[-4:]] = max(len(token), self.reach.get(token[-4:], 0))
         self.halves = self._halves()
         self.merged = {pair: k for k, pair in self.halves.items()}
-        self.apart = lru_cache(maxsize=1 << 18)(self._apart)
+        self.apart = lru_cache(maxsize=1 << 16)(self._apart)
 
     def _halves(self) -> dict[int, tuple[int, int]]:
         """The two tokens whose merge makes each longer token."""
