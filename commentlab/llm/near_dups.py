@@ -10,6 +10,9 @@
    pairs grow with the bucket and not with its square.
 4. Pairs that look alike by signature are confirmed on their full shingle sets:
    first one pair per document, then whatever may still join two components.
+5. A bucket whose members are still apart may hold links between two of them
+   that were no centres. Its members are therefore compared on their full sets,
+   in tiles of bounded size that are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -34,6 +37,11 @@ ORDERS = 3
 #: Pairs are confirmed only if their signatures agree in this much less than the similarity asked for.
 SLACK = 0.3
 
+#: Most documents and shingles per side of a tile, on average.
+TILE_ROWS, TILE_SHINGLES = 1000, 1_000_000
+#: Shingles that a tile counts at once.
+TILE_COLUMNS = 4096
+
 #: For each bin, the order in which it looks for a filled bin.
 LOOK = np.stack([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
 
@@ -104,18 +112,24 @@ def signed(docs: DataFrame, width: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary")
 
 
-def candidates(classes: DataFrame, least_alike: float) -> DataFrame:
-    """Pairs (a, b), a < b, of documents that share a bucket with a centre and look alike by signature."""
+def buckets_of(classes: DataFrame) -> DataFrame:
+    """(bucket, id, centres, crowded) of all documents that share a bucket; stored.
+
+    ``crowded`` marks buckets in which some pairs hold no centre.
+    """
     spark = classes.sparkSession
-    buckets = classes.select("id", F.explode("bands").alias("bucket"))
-    several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     path = scratch_path(spark, "buckets")
-    buckets.join(several, "bucket").write.parquet(path)
-    shared = spark.read.parquet(path)
-    centres = shared.groupBy("bucket").agg(
-        F.min("id").alias("c0"), *(F.min_by("id", F.xxhash64("id", F.lit(k))).alias(f"c{k}") for k in range(1, ORDERS + 1)))
-    stars = shared.join(centres, "bucket").select(
-        "id", F.explode(F.array(*(f"c{k}" for k in range(ORDERS + 1)))).alias("centre")).filter("id != centre")
+    chosen = [F.min("id"), *(F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(ORDERS))]
+    buckets = classes.select("id", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.array_distinct(F.array(*chosen)).alias("centres"))
+    shared = shared.filter("n > 1").select("bucket", "centres", (F.size("centres") < F.col("n") - 1).alias("crowded"))
+    buckets.join(shared, "bucket").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def candidates(buckets: DataFrame, classes: DataFrame, least_alike: float) -> DataFrame:
+    """Pairs (a, b), a < b, of documents that share a bucket with a centre and look alike by signature."""
+    stars = buckets.select("id", F.explode("centres").alias("centre")).filter("id != centre")
     pairs = stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
     @F.pandas_udf("double")
@@ -139,10 +153,61 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    with_sets = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    of = lambda name, column: sets.select(F.col("id").alias(name), F.col("shingles").alias(column))
+    with_sets = pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y")
     return with_sets.mapInArrow(run, "a long, b long")
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = count > 1
+    column, row = (np.cumsum(several) - 1)[column[several[column]]], row[several[column]]
+    order = np.argsort(column, kind="stable")
+    column, row, both = column[order], row[order], np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, int(several.sum()), TILE_COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + TILE_COLUMNS]))
+        held = np.zeros((len(sets), TILE_COLUMNS), dtype=np.float32)
+        held[row[part], column[part] - first] = 1
+        both += held @ held.T
+    return both.astype(np.int64)
+
+
+def links_without_centre(crowded: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within crowded buckets between components that are still apart.
+
+    One link per tile and pair of components is enough to join them.
+    """
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, component, side = (tile[name].to_numpy() for name in ("id", "component", "side"))
+        none = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        if (component == component[0]).all():
+            return none
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile["shingles"]]
+        both, size = common_shingles(sets), np.array([len(s) for s in sets])
+        linked = 100 * both >= percent * (size[:, None] + size - both)
+        linked &= component[:, None] < component
+        if side.min() < side.max():
+            linked &= side[:, None] != side
+        x, y = np.nonzero(linked)
+        if not len(x):
+            return none
+        _, first = np.unique(np.column_stack([component[x], component[y]]), axis=0, return_index=True)
+        return pa.table({"a": ids[x[first]], "b": ids[y[first]]})
+
+    rows = crowded.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")).join(
+        sets.select("id", "size"), "id")
+    parts = F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("size") / TILE_SHINGLES))
+    apart = rows.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), parts.alias("parts")).filter("least < most")
+    sides = rows.join(apart, "bucket").withColumn("side", F.pmod(F.xxhash64("id"), F.col("parts"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = sides.select("bucket", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "id",
+                         "component", "side").join(sets.select("id", "shingles"), "id")
+    return tiles.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row.
 
@@ -163,20 +228,24 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     linked = rows.filter("doc_id IS NOT NULL AND set_key IS NOT NULL")
     classes = stored(linked.groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
-    pairs = stored(candidates(classes, percent / 100 - SLACK), "pairs")
+    buckets = buckets_of(classes)
+    # A document is in many buckets with the same neighbours; those with one smallest member are taken together.
+    crowded = stored(buckets.filter("crowded").select(F.col("centres")[0].alias("bucket"), "id").distinct(), "crowded")
+    pairs = stored(candidates(buckets, classes, percent / 100 - SLACK), "pairs")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(batch.column(1)):
+                sets = shingle_sets(texts, width)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)),
-                     pa.array([s.tobytes() for s in shingle_sets(texts, width)], pa.binary())], names=["id", "shingles"])
+                    [batch.column(0).slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "size", "shingles"])
 
-    paired = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
+    paired = pairs.select("a").union(pairs.select("b")).union(crowded.select("id")).distinct().toDF("doc_id")
     # The list of paired documents grows with the corpus, so it is never broadcast.
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
         paired.hint("merge"), "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(shingles, "id long, shingles binary").dropDuplicates(["id"]), "sets")
+    sets = stored(texts.mapInArrow(shingles, "id long, size long, shingles binary").dropDuplicates(["id"]), "sets")
 
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(confirmed(nearest, sets, percent), "first-links")
@@ -186,6 +255,8 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     rest = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").filter(apart).select("a", "b")
     more = stored(confirmed(rest.join(nearest, ["a", "b"], "left_anti"), sets, percent), "more-links")
     labels = components(links.union(more))
+    missed = stored(links_without_centre(crowded, labels, sets, percent), "missed-links")
+    labels = components(labels.select(F.col("component").alias("a"), F.col("id").alias("b")).union(missed))
 
     of_class = classes.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("_component"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id"))

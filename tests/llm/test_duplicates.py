@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pytest
+
 from commentlab.llm import exact_dups, line_dups, near_dups
 from tests.llm.conftest import BASE, TEXTS, frame
 
@@ -45,6 +48,25 @@ def test_near_copies(docs, repeated, empty):
     assert near_dups.drop_near_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("tile_rows", [1000, 7])
+def test_links_in_crowded_buckets(spark, monkeypatch, tile_rows):
+    """Every link between two documents that share a bucket is found, however the bucket is cut into tiles."""
+    monkeypatch.setattr(near_dups, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(near_dups, "TILE_COLUMNS", 16)
+    random = np.random.default_rng(1)
+    common = np.arange(1, 41, dtype=np.uint64)
+    sets = {k: np.union1d(common[random.permutation(40)[:37]], [np.uint64(100 + k)]) for k in range(30)}
+    expected = {(a, b) for a in sets for b in sets if a < b
+                and 100 * len(np.intersect1d(sets[a], sets[b])) >= 85 * len(np.union1d(sets[a], sets[b]))}
+    assert 0 < len(expected) < 30 * 29 / 2
+    rows = spark.createDataFrame([(k, len(s), s.tobytes()) for k, s in sets.items()], "id long, size long, shingles binary")
+    crowded = rows.selectExpr("CAST(7 AS LONG) AS bucket", "id")
+    links = near_dups.links_without_centre(crowded, spark.createDataFrame([], "id long, component long"), rows, 85)
+    assert {(r["a"], r["b"]) for r in links.collect()} == expected
+    joined = rows.selectExpr("id", "0L AS component")
+    assert near_dups.links_without_centre(crowded, joined, rows, 85).count() == 0
+
+
 def test_shared_lines(spark, docs, repeated, empty):
     def key(line: str) -> str:
         return line.strip(" \t\n\x0b\f\r").encode().lower().decode()
