@@ -37,8 +37,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and give digests of both."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    both = trie_bpe.decode_ids(trie_bpe.encode_texts(documents(spark, data_dir), tokenizer), tokenizer)
+    both = trie_bpe.encode_and_decode(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -144,36 +144,51 @@ def trie_bpe(path: str) -> TrieBpe:
     return TrieBpe(path)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encode(batches: Batches, tokenizer: str) -> Batches:
+    encoder = trie_bpe(tokenizer)
+    for batch in batches:
+        for first, texts in blocks(batch.column(1), TRIE_BYTES):
+            ids, sizes = encoder.encode(texts)
+            raw, at = ids.tobytes(), [0, *(4 * np.cumsum(sizes)).tolist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(texts)),
+                 pa.array([raw[a:b] for a, b in zip(at, at[1:])], pa.binary())], names=["doc_id", "ids"])
+
+
+def _decode(batches: Batches, tokenizer: str) -> Batches:
+    spell = decoder(tokenizer)
+    for batch in batches:
+        for first, rows in blocks(batch.column(1), 2 * BLOCK_BYTES):
+            text, ends = spell.decode(rows.data.view("<u4"))
+            raw, at = text.tobytes(), np.concatenate(([0], ends))[rows.bounds // 4].tolist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(rows)), batch.column(1).slice(first, len(rows)),
+                 pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(at, at[1:])], pa.string())],
+                names=["doc_id", "ids", "decoded"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids) of every row: the whole text's ids as little-endian unsigned 32-bit bytes.
 
     NULL and empty texts have no ids. Repeated rows and NULL doc_ids stay.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = trie_bpe(tokenizer)
-        for batch in batches:
-            for first, texts in blocks(batch.column(1), TRIE_BYTES):
-                ids, sizes = encoder.encode(texts)
-                raw, at = ids.tobytes(), [0, *(4 * np.cumsum(sizes)).tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)),
-                     pa.array([raw[a:b] for a, b in zip(at, at[1:])], pa.binary())], names=["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, ids binary")
+    return _texts(docs).mapInArrow(lambda batches: _encode(batches, tokenizer), "doc_id long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids, decoded): adds the text of each row's ids; bytes that form no character become U+FFFD."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = decoder(tokenizer)
-        for batch in batches:
-            for first, rows in blocks(batch.column(1), 2 * BLOCK_BYTES):
-                text, ends = spell.decode(rows.data.view("<u4"))
-                raw, at = text.tobytes(), np.concatenate(([0], ends))[rows.bounds // 4].tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(rows)), batch.column(1).slice(first, len(rows)),
-                     pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(at, at[1:])], pa.string())],
-                    names=["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decode(batches, tokenizer), "doc_id long, ids binary, decoded string")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, ids, decoded) of every row: both steps in one worker, which halves the workers' memory."""
+    return _texts(docs).mapInArrow(
+        lambda batches: _decode(_encode(batches, tokenizer), tokenizer), "doc_id long, ids binary, decoded string")

@@ -47,6 +47,9 @@ def test_trie_codec(docs, repeated, empty, tokenizers):
         text = TEXTS[r["doc_id"]] or ""
         assert np.frombuffer(r["ids"], "<u4").tolist() == library_ids(tokenizers, "byte_bpe_50k.json", text)
         assert r["decoded"] == text
+    for frame in (docs, repeated):
+        two_steps = trie_bpe.decode_ids(trie_bpe.encode_texts(frame, path), path)
+        assert sorted(trie_bpe.encode_and_decode(frame, path).collect(), key=str) == sorted(two_steps.collect(), key=str)
     assert trie_bpe.encode_texts(repeated, path).count() == 7
     assert trie_bpe.decode_ids(trie_bpe.encode_texts(empty, path), path).count() == 0
 
