@@ -1,168 +1,168 @@
 """Quality rules: repetition within a text, and how well a language model of the corpus predicts it.
 
-The model predicts each byte from the three before it, one model per language,
-with modified Kneser-Ney smoothing. Spark counts the n-grams of the whole
-corpus. What scoring needs of them are sorted arrays of keys and probabilities;
-n-grams that make up less than a four-millionth of all are left to the shorter
-ones, so the arrays have a largest size whatever the corpus. Documents far
-below or above the median of their language are rejected: text that repeats
-itself is predicted too well, noise too badly.
+The model predicts each byte from the five before it, one model per language,
+with modified Kneser-Ney smoothing. Spark counts and smooths every n-gram of
+the corpus; none is left out, so the model grows with the corpus. For scoring
+it is cut into ranges of keys, and a task holds one range at a time. Documents
+far below or above the median of their language are rejected: text that
+repeats itself is predicted too well, noise too badly.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.llm.text_arrays import SPACE, Texts, blocks, mix, span_hashes, window_hashes
 from commentlab.session import scratch_path
 
-ORDER = 4
-#: Least share of all n-grams of its length that an n-gram in the model has.
-LEAST_SHARE = 1 / (1 << 22)
+ORDER = 6
+#: A key holds the number of the language above the bytes of an n-gram.
+LANGUAGE_SHIFT = 8 * ORDER
+#: Languages with a model of their own; any further ones, the rarest, share number 0.
+MOST_LANGUAGES = (1 << 15) - 1
 #: Bands around a language's median of bits per byte.
 LOWER_BAND, UPPER_BAND = 0.8, 2.2
+#: N-grams in one range of the model, and bytes of text that are scored together.
+RANGE_KEYS, CHUNK_BYTES = 4_000_000, 1 << 25
 LEAST_WORDS, WINDOW, MOST_REPEATED = 20, 8, 0.3
 
 SYMBOL = np.zeros(256, dtype=bool)
 SYMBOL[list(b"#*$%&|<>")] = True
 
 
-def language_keys(column: pa.Array) -> np.ndarray:
-    """A 20-bit number for each row's language; NULL is a language of its own."""
-    known: dict = {}
-    return np.array([known.setdefault(x, zlib.crc32(repr(x).encode()) & 0xFFFFF) if x not in known else known[x]
-                     for x in column.to_pylist()], dtype=np.uint64)
+def language_numbers(docs: DataFrame) -> dict:
+    """A number for each language, the most frequent first; NULL is a language of its own."""
+    found = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    return {r["lang"]: k for k, r in enumerate(found, 1)}
+
+
+def numbered(column: pa.Array, numbers: dict) -> np.ndarray:
+    return np.array([numbers.get(x, 0) for x in column.to_pylist()], dtype=np.int64)
 
 
 def ngrams(texts: Texts, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, texts) of every ``ORDER`` bytes in a row within a text; a key holds the language above the bytes."""
-    data = texts.data.astype(np.uint64)
+    """(keys, texts) of every ``ORDER`` bytes in a row within a text."""
+    data = texts.data.astype(np.int64)
     n = max(0, len(data) - ORDER + 1)
-    keys = np.zeros(n, dtype=np.uint64)
+    keys = np.zeros(n, dtype=np.int64)
     for k in range(ORDER):
-        keys = keys << np.uint64(8) | data[k:k + n]
+        keys = keys << 8 | data[k:k + n]
     of = np.repeat(np.arange(len(texts)), np.diff(texts.bounds))
     inside = of[:n] == of[len(of) - n:]
-    return (keys | languages[of[:n]] << np.uint64(32))[inside], of[:n][inside]
+    return (keys | languages[of[:n]] << LANGUAGE_SHIFT)[inside], of[:n][inside]
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
+def count_ngrams(docs: DataFrame, numbers: dict) -> DataFrame:
     """(key, n) over the whole texts of all documents (lang, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
             every, at = np.unique(np.concatenate(keys), return_inverse=True)
             return every, np.bincount(at, weights=np.concatenate(counts), minlength=len(every)).astype(np.int64)
 
         def batch_of() -> pa.RecordBatch:
-            every, n = merged()
-            return pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(n)], names=["key", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names=["key", "n"])
 
         for batch in batches:
-            languages = language_keys(batch.column(0))
+            languages = numbered(batch.column(0), numbers)
             for first, texts in blocks(batch.column(1), 1 << 21):
-                key, n = np.unique(ngrams(texts, languages[first:first + len(texts)])[0], return_counts=True)
+                own = languages[first:first + len(texts)]
+                key, n = np.unique(ngrams(texts, own)[0], return_counts=True)
                 keys.append(key)
                 counts.append(n)
-                if sum(map(len, keys)) > 3_000_000:
+                if sum(map(len, keys)) > 6_000_000:
                     keys, counts = ([x] for x in merged())
-                    if len(keys[0]) > 1_500_000:
+                    if len(keys[0]) > 3_000_000:
                         yield batch_of()
-                        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         yield batch_of()
 
-    return docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
-        run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.select("lang", "text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Level:
-    """Sorted keys with values; a key that is not there has the default value."""
+def train(counts: DataFrame) -> DataFrame:
+    """(key, p): the smoothed probability of the last byte of every n-gram after the bytes before it.
 
-    keys: np.ndarray
-    values: np.ndarray
-
-    def __call__(self, keys: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), default)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], default)
-
-
-def shorter(keys: np.ndarray, order: int, drop_first: bool) -> np.ndarray:
-    """Keys without their first byte, or without their last one."""
-    language, body = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
-    body = body & np.uint64((1 << 8 * (order - 1)) - 1) if drop_first else body >> np.uint64(8)
-    return language << np.uint64(32) | body
+    Shorter n-grams count the different bytes seen before them. An n-gram that
+    was never learned gets what its context leaves to the shorter ones.
+    """
+    spark = counts.sparkSession
+
+    def stored(frame: DataFrame) -> DataFrame:
+        path = scratch_path(spark, "ngrams")
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    language = F.shiftright("key", LANGUAGE_SHIFT)
+    of_language = F.shiftleft(language, LANGUAGE_SHIFT)
+    suffix = lambda order: of_language.bitwiseOR(F.col("key").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)))
+    levels = [stored(counts)]
+    for order in range(ORDER, 1, -1):
+        levels.append(stored(levels[-1].groupBy(suffix(order).alias("key")).agg(F.count_if(F.col("n") > 0).alias("n"))))
+    lower, n = None, F.col("n")
+    for order, level in enumerate(reversed(levels), 1):
+        few = level.groupBy(language.alias("language")).agg(
+            *(F.count_if(n == k).cast("double").alias(f"n{k}") for k in range(1, 5)))
+        # The discounts of modified Kneser-Ney for n-grams seen once, twice and more often. Without any discount,
+        # unseen n-grams would be impossible; half the count stands in where the estimate is not above 0.
+        y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
+        estimates = [(k, k - (k + 1) * y * F.try_divide(f"n{k + 1}", f"n{k}")) for k in (1, 2, 3)]
+        discounts = few.select("language", *(F.when(d > 0, d).otherwise(F.lit(k / 2)).alias(f"d{k}") for k, d in estimates))
+        body = F.col("key").bitwiseAND(F.lit((1 << LANGUAGE_SHIFT) - 1))
+        known = level.withColumn("language", language).join(F.broadcast(discounts), "language").select(
+            "key", "n", F.least(n, F.when(n == 1, F.col("d1")).when(n == 2, F.col("d2")).otherwise(F.col("d3"))).alias("cut"),
+            of_language.bitwiseOR(F.shiftright(body, 8)).alias("context"), suffix(order).alias("suffix"))
+        contexts = known.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cut_total"))
+        known = known.join(contexts, "context")
+        known = known.withColumn("lower", F.lit(1 / 256)) if lower is None else known.join(
+            lower.select(F.col("key").alias("suffix"), F.col("p").alias("lower")), "suffix")
+        own, left = F.try_divide(n - F.col("cut"), "total"), F.try_divide("cut_total", "total")
+        lower = stored(known.select("key", (F.coalesce(own, F.lit(0.0)) + F.coalesce(left, F.lit(1.0)) * F.col("lower")).alias("p")))
+    return lower
 
 
 @dataclass
-class LanguageModel:
-    """For each length: an n-gram's own probability, and the share its context leaves to shorter ones."""
-
-    own: list[Level]
-    left: list[Level]
-
-    def probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        if not order:
-            return np.full(len(keys), 1 / 256)
-        lower = self.probability(shorter(keys, order, drop_first=True), order - 1)
-        return self.own[order - 1](keys, 0.0) + self.left[order - 1](shorter(keys, order, drop_first=False), 1.0) * lower
-
-    def bits(self, texts: Texts, languages: np.ndarray) -> np.ndarray:
-        """Mean bits per byte of each text; NaN for one shorter than ``ORDER`` bytes."""
-        keys, of = ngrams(texts, languages)
-        kinds, at = np.unique(keys, return_inverse=True)
-        bits = -np.log2(self.probability(kinds))[at]
-        count = np.bincount(of, minlength=len(texts))
-        return np.where(count > 0, np.bincount(of, weights=bits, minlength=len(texts)) / np.maximum(count, 1), np.nan)
+class Range:
+    """Sorted keys and the bits of each."""
 
+    keys: np.ndarray
+    bits: np.ndarray
+
+
+def ranges_of(model: DataFrame) -> list[Broadcast]:
+    """The whole model in ranges of keys; only one of them at a time passes through the driver."""
+    n = -(-model.count() // RANGE_KEYS)
+    edges = model.agg(F.percentile_approx("key", [k / n for k in range(1, n)], 10_000)).first()[0] if n > 1 else []
+    found = []
+    for low, high in zip([None, *edges], [*edges, None]):
+        inside = model if low is None else model.filter(F.col("key") >= low)
+        inside = inside if high is None else inside.filter(F.col("key") < high)
+        table = inside.select("key", (-F.log2("p")).cast("float").alias("bits")).toArrow()
+        keys = table["key"].to_numpy()
+        order = np.argsort(keys)
+        found.append(model.sparkSession.sparkContext.broadcast(Range(keys[order], table["bits"].to_numpy()[order])))
+    return found
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Count the corpus and smooth the counts. Shorter n-grams count the different bytes seen before them."""
-    spark = docs.sparkSession
-    path = scratch_path(spark, "ngrams")
-    count_ngrams(docs).write.parquet(path)
-    counts, own, left = spark.read.parquet(path), [], []
 
-    def level(frame: DataFrame) -> Level:
-        table = frame.toArrow()
-        keys = table[0].to_numpy().astype(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        return Level(keys[order], table[1].to_numpy()[order])
-
-    for order in range(ORDER, 0, -1):
-        language = F.expr("shiftright(key, 32)")
-        n = F.col("n")
-        few = counts.groupBy(language.alias("language")).agg(
-            F.sum("n").alias("all"), *(F.count_if(n == k).cast("double").alias(f"n{k}") for k in range(1, 5)))
-        # The discounts of modified Kneser-Ney for n-grams seen once, twice and more often.
-        y = F.coalesce(F.try_divide("n1", F.col("n1") + 2 * F.col("n2")), F.lit(0.5))
-        d = [F.greatest(F.lit(0.0), F.coalesce(k - (k + 1) * y * F.try_divide(f"n{k + 1}", f"n{k}"), F.lit(k / 2)))
-             for k in (1, 2, 3)]
-        few = few.select("language", "all", *(x.alias(f"d{k}") for k, x in enumerate(d, 1))).collect()
-        total = sum(r["all"] for r in few)
-        discounts = spark.createDataFrame(few, "language long, all long, d1 double, d2 double, d3 double").drop("all")
-        known = counts.withColumn("language", language).join(F.broadcast(discounts), "language").withColumn(
-            "cut", F.least(n, F.when(n == 1, F.col("d1")).when(n == 2, F.col("d2")).otherwise(F.col("d3"))))
-        known = known.withColumn("context", F.expr("shiftleft(language, 32) | shiftright(key & 4294967295L, 8)"))
-        contexts = known.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cut_total"))
-        least = LEAST_SHARE * total
-        left.append(level(contexts.filter(F.col("total") >= least).select("context", F.col("cut_total") / F.col("total"))))
-        frequent = known.filter(n >= least).join(contexts.select("context", "total"), "context")
-        own.append(level(frequent.select("key", (n - F.col("cut")) / F.col("total"))))
-        body = (1 << 8 * (order - 1)) - 1
-        counts = counts.groupBy(F.expr(f"shiftleft(shiftright(key, 32), 32) | (key & {body}L)").alias("key")).agg(
-            F.count("*").alias("n"))
-    return LanguageModel(own[::-1], left[::-1])
+def bits_of(keys: np.ndarray, model: list[Broadcast]) -> np.ndarray:
+    """The bits of sorted keys, all of which the model has."""
+    bits = np.zeros(len(keys), dtype=np.float32)
+    for part in model:
+        # Loading from the file each time, a worker never holds more than one range.
+        path = getattr(part, "_path", None)
+        held = part.load_from_path(path) if path else part.value
+        if len(held.keys):
+            a, b = np.searchsorted(keys, held.keys[0]), np.searchsorted(keys, held.keys[-1], side="right")
+            bits[a:b] = held.bits[np.searchsorted(held.keys, keys[a:b])]
+    return bits
 
 
 def repetition(texts: Texts) -> list[np.ndarray]:
@@ -194,6 +194,48 @@ def repetition(texts: Texts) -> list[np.ndarray]:
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+def fails(n_words, n_repeat_words):
+    """Whether texts fail the base rules; takes columns or arrays."""
+    return (n_words < LEAST_WORDS) | (n_repeat_words * 100 > n_words * int(100 * MOST_REPEATED))
+
+
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
+def measure(docs: DataFrame, numbers: dict, model: list[Broadcast]) -> DataFrame:
+    """(doc_id, language, measures, bits_per_byte) of every row; NULL bits for a text shorter than ``ORDER`` bytes."""
+    def scored(pending: list) -> Iterator[pa.RecordBatch]:
+        kinds = np.unique(np.concatenate([own for _, own, _, _ in pending]))
+        bits = bits_of(kinds, model)
+        for columns, own, at, count in pending:
+            sums = np.concatenate([[0.0], np.cumsum(bits[np.searchsorted(kinds, own)][at], dtype=np.float64)])
+            ends = np.cumsum(count)
+            mean = np.where(count > 0, (sums[ends] - sums[ends - count]) / np.maximum(count, 1), np.nan)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(mean, from_pandas=True)],
+                                             names=["doc_id", "language", *MEASURES, "bits_per_byte"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for batch in batches:
+            languages = numbered(batch.column(1), numbers)
+            for first, texts in blocks(batch.column(2), 1 << 21):
+                own = languages[first:first + len(texts)]
+                columns = [batch.column(0).slice(first, len(texts)),
+                           *(pa.array(x.astype(np.int64)) for x in [own, *repetition(texts)])]
+                keys, of = ngrams(texts, own)
+                kinds, at = np.unique(keys, return_inverse=True)
+                pending.append((columns, kinds, at.astype(np.int32), np.bincount(of, minlength=len(texts))))
+                size += len(texts.data)
+                if size >= CHUNK_BYTES:
+                    yield from scored(pending)
+                    pending, size = [], 0
+        if pending:
+            yield from scored(pending)
+
+    return docs.mapInArrow(
+        run, f"doc_id long, language long, {', '.join(f'{m} long' for m in MEASURES)}, bits_per_byte double")
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """(doc_id, measures, base_failed, bits_per_byte, kept) of every row.
 
@@ -204,26 +246,17 @@ def judged(docs: DataFrame) -> DataFrame:
     language. Repeated rows are judged one by one.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(train(docs))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages = language_keys(batch.column(1))
-            for first, texts in blocks(batch.column(2), 1 << 21):
-                own = languages[first:first + len(texts)]
-                columns = [pa.array(x.astype(np.int64)) for x in [own, *repetition(texts)]]
-                bits = pa.array(model.value.bits(texts, own), from_pandas=True)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *columns, bits],
-                                                 names=["doc_id", "language", *MEASURES, "bits_per_byte"])
-
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
+    numbers = language_numbers(docs)
+    model = ranges_of(train(count_ngrams(docs, numbers)))
     path = scratch_path(spark, "measured")
-    docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
-        run, f"doc_id long, language long, {', '.join(f'{m} long' for m in MEASURES)}, bits_per_byte double").write.parquet(path)
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * int(100 * MOST_REPEATED))
-    rows = spark.read.parquet(path).withColumn("base_failed", failed)
+    measure(docs, numbers, model).write.parquet(path)
+    for part in model:
+        part.destroy()
+    rows = spark.read.parquet(path).withColumn("base_failed", fails(F.col("n_words"), F.col("n_repeat_words")))
     medians = rows.filter("NOT base_failed").groupBy("language").agg(
         F.percentile_approx("bits_per_byte", 0.5, 10_000).alias("median"))
     within = F.col("bits_per_byte").between(LOWER_BAND * F.col("median"), UPPER_BAND * F.col("median"))
-    # Languages are 20-bit numbers, so there are never more medians than a broadcast can hold.
+    # There are never more medians than a broadcast can hold.
     return rows.join(F.broadcast(medians), "language", "left").select(
         "doc_id", *MEASURES, "base_failed", "bits_per_byte", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))

@@ -6,9 +6,10 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from commentlab.llm import perplexity, quality, toxicity, warc
-from tests.llm.conftest import TEXTS, frame, prose
+from tests.llm.conftest import LONG, TEXTS, frame, prose
 
 
 def test_archives(spark, tmp_path):
@@ -81,3 +82,12 @@ def test_quality_rules(docs, repeated, empty):
         assert not (r["kept"] and r["base_failed"])
     assert perplexity.judged(repeated).count() == 7
     assert perplexity.judged(empty).count() == 0
+
+
+def test_a_large_language_leaves_the_model_of_a_small_one_whole(spark, monkeypatch):
+    small = frame(spark, [(k, prose(200 + k, 60)) for k in range(20)]).withColumn("lang", F.lit("small"))
+    large = frame(spark, [(1000 + k, LONG) for k in range(40)])
+    bits = lambda docs: {r["doc_id"]: r["bits_per_byte"] for r in perplexity.judged(docs).filter("doc_id < 1000").collect()}
+    alone = bits(small)
+    monkeypatch.setattr(perplexity, "RANGE_KEYS", 5000, raising=False)
+    assert bits(small.union(large)) == pytest.approx(alone, rel=1e-5)
