@@ -1,11 +1,13 @@
 """Quality rules: repetition within a text, and how well a language model of the corpus predicts it.
 
 The model predicts each byte from the five before it, one model per language,
-with modified Kneser-Ney smoothing. Spark counts and smooths every n-gram of
-the corpus; none is left out, so the model grows with the corpus. For scoring
-it is cut into ranges of keys, and a task holds one range at a time. Documents
-far below or above the median of their language are rejected: text that
-repeats itself is predicted too well, noise too badly.
+with modified Kneser-Ney smoothing. It learns from texts that pass the
+repetition rules and whose mix of bytes is usual for their language, so that
+junk does not teach the model to expect junk. Spark counts and smooths every
+n-gram of the corpus; none is left out, so the model grows with the corpus.
+For scoring it is cut into ranges of keys, and a task holds one range at a
+time. Documents far outside the usual spread of their language are rejected:
+text that repeats itself is predicted too well, noise too badly.
 """
 
 from __future__ import annotations
@@ -27,8 +29,11 @@ ORDER = 6
 LANGUAGE_SHIFT = 8 * ORDER
 #: Languages with a model of their own; any further ones, the rarest, share number 0.
 MOST_LANGUAGES = (1 << 15) - 1
-#: Bands around a language's median of bits per byte.
-LOWER_BAND, UPPER_BAND = 0.8, 2.2
+#: How many times the distance from median to quartile a text may lie from its language's median:
+#: to be kept, and for its mix of bytes, to be learned from.
+SPREADS, LEARNED_SPREADS = 12, 3
+#: Least such distance, as a share of the median.
+LEAST_SPREAD = 0.005
 #: N-grams in one range of the model, and bytes of text that are scored together.
 RANGE_KEYS, CHUNK_BYTES = 4_000_000, 1 << 25
 LEAST_WORDS, WINDOW, MOST_REPEATED = 20, 8, 0.3
@@ -59,8 +64,77 @@ def ngrams(texts: Texts, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return (keys | languages[of[:n]] << LANGUAGE_SHIFT)[inside], of[:n][inside]
 
 
-def count_ngrams(docs: DataFrame, numbers: dict) -> DataFrame:
-    """(key, n) over the whole texts of all documents (lang, text)."""
+def count_bytes(docs: DataFrame, numbers: dict) -> np.ndarray:
+    """How often each language has each byte."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(numbers) + 1, 256), dtype=np.int64)
+        for batch in batches:
+            languages = numbered(batch.column(0), numbers)
+            for first, texts in blocks(batch.column(1), 1 << 21):
+                kinds, at = np.unique(languages[first:first + len(texts)], return_inverse=True)
+                cells = np.repeat(at * 256, np.diff(texts.bounds)) + texts.data
+                total[kinds] += np.bincount(cells, minlength=256 * len(kinds)).reshape(-1, 256)
+        language, byte = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(byte), pa.array(total[language, byte])],
+                                         names=["language", "byte", "n"])
+
+    found = docs.select("lang", "text").mapInArrow(run, "language long, byte long, n long").groupBy(
+        "language", "byte").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((len(numbers) + 1, 256), dtype=np.int64)
+    counts[found["language"].to_numpy(), found["byte"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def usual(rows: DataFrame, column: str, spreads: float) -> DataFrame:
+    """(language, low, high): the band around each language's median that its quartiles suggest."""
+    quartiles = rows.groupBy("language").agg(F.percentile_approx(column, [0.25, 0.5, 0.75], 10_000).alias("q"))
+    low, median, high = (F.col("q")[k] for k in range(3))
+    reach = lambda distance: spreads * F.greatest(distance, LEAST_SPREAD * median)
+    return quartiles.select("language", (median - reach(median - low)).alias("low"),
+                            (median + reach(high - median)).alias("high"))
+
+
+@dataclass
+class ByteMix:
+    """How usual a text's bytes are for its language, whatever their order."""
+
+    bits: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def mean_bits(self, texts: Texts, languages: np.ndarray) -> np.ndarray:
+        """Mean bits per byte of each text; NaN for an empty one."""
+        length = np.diff(texts.bounds)
+        of = np.repeat(np.arange(len(texts)), length)
+        total = np.bincount(of, weights=self.bits[languages[of], texts.data], minlength=len(texts))
+        return np.where(length > 0, total / np.maximum(length, 1), np.nan)
+
+    def is_usual(self, texts: Texts, languages: np.ndarray) -> np.ndarray:
+        bits = self.mean_bits(texts, languages)
+        return (bits >= self.low[languages]) & (bits <= self.high[languages])
+
+
+def byte_mix(docs: DataFrame, numbers: dict) -> ByteMix:
+    counts = count_bytes(docs, numbers) + 1.0
+    bits = -np.log2(counts / counts.sum(axis=1, keepdims=True))
+    found = ByteMix(bits, np.full(len(bits), -np.inf), np.full(len(bits), np.inf))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = numbered(batch.column(0), numbers)
+            for first, texts in blocks(batch.column(1), 1 << 21):
+                own = languages[first:first + len(texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own), pa.array(found.mean_bits(texts, own), from_pandas=True)], names=["language", "bits"])
+
+    measured = docs.select("lang", "text").mapInArrow(run, "language long, bits double").filter("bits IS NOT NULL")
+    for r in usual(measured, "bits", LEARNED_SPREADS).collect():
+        found.low[r["language"]], found.high[r["language"]] = r["low"], r["high"]
+    return found
+
+
+def count_ngrams(docs: DataFrame, numbers: dict, mix_of_bytes: ByteMix) -> DataFrame:
+    """(key, n) of all documents (lang, text): n counts only the texts to learn from, and may be 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
 
@@ -75,9 +149,13 @@ def count_ngrams(docs: DataFrame, numbers: dict) -> DataFrame:
             languages = numbered(batch.column(0), numbers)
             for first, texts in blocks(batch.column(1), 1 << 21):
                 own = languages[first:first + len(texts)]
-                key, n = np.unique(ngrams(texts, own)[0], return_counts=True)
-                keys.append(key)
-                counts.append(n)
+                words, *_, repeated = repetition(texts)
+                learn = ~fails(words, repeated) & mix_of_bytes.is_usual(texts, own)
+                key, of = ngrams(texts, own)
+                for mask, weight in ((learn[of], 1), (~learn[of], 0)):
+                    kinds, n = np.unique(key[mask], return_counts=True)
+                    keys.append(kinds)
+                    counts.append(n * weight)
                 if sum(map(len, keys)) > 6_000_000:
                     keys, counts = ([x] for x in merged())
                     if len(keys[0]) > 3_000_000:
@@ -241,22 +319,21 @@ def judged(docs: DataFrame) -> DataFrame:
 
     A text fails the base rules with fewer than 20 words, or with over 30 % of
     its words in eight-word windows that it repeats. The others are kept if
-    their bits per byte lie within their language's bands. NULL and empty
+    their bits per byte lie within their language's band. NULL and empty
     texts have no words and fail; a NULL language is treated as one more
     language. Repeated rows are judged one by one.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
     numbers = language_numbers(docs)
-    model = ranges_of(train(count_ngrams(docs, numbers)))
+    model = ranges_of(train(count_ngrams(docs, numbers, byte_mix(docs, numbers))))
     path = scratch_path(spark, "measured")
     measure(docs, numbers, model).write.parquet(path)
     for part in model:
         part.destroy()
     rows = spark.read.parquet(path).withColumn("base_failed", fails(F.col("n_words"), F.col("n_repeat_words")))
-    medians = rows.filter("NOT base_failed").groupBy("language").agg(
-        F.percentile_approx("bits_per_byte", 0.5, 10_000).alias("median"))
-    within = F.col("bits_per_byte").between(LOWER_BAND * F.col("median"), UPPER_BAND * F.col("median"))
-    # There are never more medians than a broadcast can hold.
-    return rows.join(F.broadcast(medians), "language", "left").select(
+    bands = usual(rows.filter("NOT base_failed"), "bits_per_byte", SPREADS)
+    within = F.col("bits_per_byte").between(F.col("low"), F.col("high"))
+    # There are never more bands than a broadcast can hold.
+    return rows.join(F.broadcast(bands), "language", "left").select(
         "doc_id", *MEASURES, "base_failed", "bits_per_byte", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))

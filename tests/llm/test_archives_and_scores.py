@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -91,3 +92,15 @@ def test_a_large_language_leaves_the_model_of_a_small_one_whole(spark, monkeypat
     alone = bits(small)
     monkeypatch.setattr(perplexity, "RANGE_KEYS", 5000, raising=False)
     assert bits(small.union(large)) == pytest.approx(alone, rel=1e-5)
+
+
+def test_junk_is_rejected_by_its_perplexity(spark):
+    # The junk is made up for the test: symbols after every word, and letters in random order.
+    texts = {k: prose(300 + k, 80) for k in range(300)}
+    for k in range(0, 300, 20):
+        texts[k] = texts[k].replace(" ", "%%% ")
+        texts[k + 1] = "".join(random.Random(k).sample(texts[k + 1], len(texts[k + 1])))
+    rows = perplexity.judged(frame(spark, texts.items())).filter("NOT base_failed").collect()
+    junk, clean = ([r["kept"] for r in rows if (r["doc_id"] % 20 < 2) == x] for x in (True, False))
+    assert len(junk) >= 25 and not any(junk)
+    assert sum(clean) >= 0.98 * len(clean) > 0
