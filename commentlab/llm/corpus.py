@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.llm import (exact_dups, grammar_tokens, line_dups, near_dups, packing, perplexity, quality, toxicity,
-                            training, trie_bpe, warc)
+from commentlab.llm import (exact_dups, grammar_tokens, hilbert_shards, line_dups, near_dups, packing, perplexity, quality,
+                            toxicity, training, trie_bpe, warc)
 from commentlab.llm.tokens import tokenizer_file
 from commentlab.session import scratch_path
 from commentlab.sources.tables import read_table
@@ -92,3 +92,13 @@ def _decided(scored: DataFrame, threshold: float) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by repetition and by a language model of the whole table."""
     return perplexity.judged(documents(spark, data_dir))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to 16 shards ordered by language, source and length, and list what the files hold."""
+    docs, folder = documents(spark, data_dir), scratch_path(spark, "shards")
+    hilbert_shards.write_shards(docs, folder, ["lang", "source", "n_chars"])
+    text = F.coalesce("text", F.lit(""))
+    return hilbert_shards.read_shards(docs, folder).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
