@@ -71,11 +71,10 @@ def curve_index(buckets: list[Column], bits: int = BITS) -> Column:
     return F.shiftright(F.aggregate(halves, F.lit(0).cast("long"), descend), STATE_BITS)
 
 
-def quantised(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> list[Column]:
-    """A bucket number for each dimension; NULL goes to bucket 0.
+def numbers(docs: DataFrame, dimensions: list[str]) -> list[Column]:
+    """Each dimension as a number that orders its values.
 
-    Strings are compared by their first bytes after the prefix that all of them
-    share. A value held by many rows fills a bucket alone.
+    Strings are compared by their first bytes after the prefix that all of them share.
     """
     strings = [c for c in dimensions if isinstance(docs.schema[c].dataType, StringType)]
     bounds = docs.agg(F.lit(0), *(f(F.encode(c, "utf-8")).alias(f"{name}{k}") for k, c in enumerate(strings)
@@ -89,10 +88,24 @@ def quantised(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> list[
         rest = F.hex(F.substring(F.encode(c, "utf-8"), 1 + len(os.path.commonprefix(ends)), STRING_BYTES))
         return F.conv(F.rpad(rest, 2 * STRING_BYTES, "0"), 16, 10).cast("double")
 
+    return [number(c) for c in dimensions]
+
+
+def along_curve(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
+    """(row, curve): every row as a struct, and its place on the curve.
+
+    Each dimension is cut at its quantiles. NULL goes to the first bucket, and
+    a value held by many rows fills a bucket alone.
+    """
+    values = numbers(docs, dimensions)
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    edges = docs.agg(*(F.percentile_approx(number(c), shares, 10_000).alias(f"d{k}") for k, c in enumerate(dimensions))).first()
-    count = lambda c, at: F.coalesce(reduce(lambda a, b: a + b, ((number(c) >= e).cast("int") for e in at or [0.0])), F.lit(0))
-    return [count(c, edges[k]) for k, c in enumerate(dimensions)]
+    edges = docs.agg(*(F.percentile_approx(v, shares, 10_000).alias(f"d{k}") for k, v in enumerate(values))).first()
+    names = [f"d{k}" for k in range(len(dimensions))]
+    # Step by step, so that no expression is computed again for every edge and every bit.
+    valued = docs.select(F.struct("*").alias("row"), *(v.alias(d) for d, v in zip(names, values)))
+    bucket = lambda d: reduce(lambda a, b: a + b, ((F.col(d) >= e).cast("int") for e in edges[d] or [0.0]))
+    return valued.select("row", *(F.coalesce(bucket(d), F.lit(0)).alias(d) for d in names)).select(
+        "row", curve_index([F.col(d) for d in names], bits).alias("curve"))
 
 
 def write_shards(docs: DataFrame, folder: str, dimensions: list[str], n_shards: int = 16) -> None:
@@ -107,8 +120,7 @@ def write_shards(docs: DataFrame, folder: str, dimensions: list[str], n_shards:
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "curve-order")
     docs = docs.drop("shard", "slot")
     order = ["curve", "row.doc_id", "hash"]
-    rows = docs.select(F.struct("*").alias("row"), curve_index(quantised(docs, dimensions)).alias("curve"),
-                       F.xxhash64("text").alias("hash"))
+    rows = along_curve(docs, dimensions).withColumn("hash", F.xxhash64("row.text"))
     # The row numbers are fixed once they are written, even if a task runs again.
     rows.repartitionByRange(*order).sortWithinPartitions(*order).select(
         "row", F.monotonically_increasing_id().alias("place")).write.parquet(path)
