@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.llm import (exact_dups, grammar_tokens, hilbert_shards, line_dups, near_dups, packing, perplexity, quality,
-                            toxicity, training, trie_bpe, warc)
+from commentlab.llm import (exact_dups, grammar_tokens, hilbert_shards, lexical_search, line_dups, near_dups, packing,
+                            perplexity, quality, toxicity, training, trie_bpe, warc)
 from commentlab.llm.tokens import tokenizer_file
 from commentlab.session import scratch_path
 from commentlab.sources.tables import read_table
@@ -102,3 +102,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return hilbert_shards.read_shards(docs, folder).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its terms."""
+    return lexical_search.ranked(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), 50)
