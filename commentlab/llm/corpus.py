@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlab.llm import (exact_dups, grammar_tokens, hilbert_shards, lexical_search, line_dups, near_dups, packing,
-                            perplexity, quality, toxicity, training, trie_bpe, warc)
+from commentlab.llm import (alignment, exact_dups, grammar_tokens, hilbert_shards, lexical_search, line_dups, near_dups,
+                            packing, perplexity, quality, toxicity, training, trie_bpe, warc)
 from commentlab.llm.tokens import tokenizer_file
 from commentlab.session import scratch_path
 from commentlab.sources.tables import read_table
@@ -107,3 +107,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by its terms."""
     return lexical_search.ranked(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), 50)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model cover each document together."""
+    return alignment.aligned(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
