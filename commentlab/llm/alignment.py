@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentlab.llm.text_arrays import Texts, blocks, mix, ranges
-from commentlab.llm.tokens import ByteBpe, ChunkEncoder
+from commentlab.llm.tokens import ByteBpe, ChunkEncoder, IdTable
 from commentlab.session import scratch_path
 
 #: Bytes of text encoded at once, and in one block.
-STEP_BYTES, BLOCK_BYTES = 1 << 21, 1 << 25
+STEP_BYTES, BLOCK_BYTES = 1 << 19, 1 << 23
 #: Window alignments kept per task; beyond that they start afresh with the next block.
-MOST_WINDOWS = 1_000_000
+MOST_WINDOWS = 200_000
+#: Slots in the table of chunks that each encoder keeps.
+CHUNK_SLOTS = 1 << 20
+#: Documents whose links are counted at once.
+COUNT_DOCS = 200
 SPACE_MARK = "▁"
+#: What follows an id in the text form of groups: more ids, the other side, the next group.
+SIGNS = b",|;"
 
 DOCUMENTS = "array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string>>"
 BLOCKS = f"block long, documents {DOCUMENTS}, links array<struct<a: int, b: int, docs: long>>, uses binary, windows binary"
@@ -78,7 +85,7 @@ class PieceBpe(ChunkEncoder):
         # The model adds one space to any text but an empty one.
         ids = self.model.encode([c[1:].decode() for c in chunks], num_threads=1)
         ids = [x if len(c) > 1 else [self.model.piece_to_id(SPACE_MARK)] for x, c in zip(ids, chunks)]
-        return np.concatenate([np.asarray(x, dtype="<u4") for x in ids]), np.array([len(x) for x in ids], dtype=np.int64)
+        return np.fromiter(chain.from_iterable(ids), dtype="<u4"), np.fromiter(map(len, ids), dtype=np.int64)
 
 
 def with_space(texts: Texts) -> Texts:
@@ -90,44 +97,77 @@ def with_space(texts: Texts) -> Texts:
     return Texts(data, bounds)
 
 
+class Spelling:
+    """Byte strings by number, one after another in a single array."""
+
+    def __init__(self, strings: list[bytes]) -> None:
+        self.sizes = np.array([len(t) for t in strings])
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(strings), dtype=np.uint8)
+
+    def spell(self, numbers: np.ndarray) -> np.ndarray:
+        return self.data[ranges(self.first[numbers], self.sizes[numbers])]
+
+
 class Aligner:
     """Aligned windows of one task, by the hash of their ids."""
 
     def __init__(self, byte_file: str, piece_file: str) -> None:
         self.encoders = PlainByteBpe(byte_file), PieceBpe(piece_file)
-        self.spelled = [e.spelled() for e in self.encoders]
-        self.sizes = [np.array([len(t) for t in table]) for table in self.spelled]
-        self.spaced = [np.array([t[:1] == b" " for t in table]) for table in self.spelled]
+        for encoder in self.encoders:
+            encoder.table = IdTable(CHUNK_SLOTS)
+        tables = [e.spelled() for e in self.encoders]
+        self.spelled = [Spelling(table) for table in tables]
+        self.sizes = [t.sizes for t in self.spelled]
+        self.spaced = [np.array([t[:1] == b" " for t in table]) for table in tables]
+        # Every id with each sign that can follow it.
+        self.shown_ids = Spelling([b"%d%c" % (k, sign) for k in range(max(map(len, tables))) for sign in SIGNS])
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[int, int] = {}
-        self.shown: list[str | None] = []
-        self.groups: list[int] = []
-        self.links: list[np.ndarray] = []
-
-    def align(self, a: list[int], b: list[int]) -> None:
-        """Cut a window at the ends that both sides share, and link all ids within each part."""
-        spelled_a, spelled_b = ([table[k] for k in ids] for table, ids in zip(self.spelled, (a, b)))
-        if b"".join(spelled_a) != b"".join(spelled_b):
-            self.shown.append(None)
-            self.groups.append(0)
-            self.links.append(np.zeros(0, dtype=np.int64))
-            return
-        shown, links, i, j, end_a, end_b, first_a, first_b = [], [], 0, 0, 0, 0, 0, 0
-        while i < len(a) or j < len(b):
-            if end_a <= end_b:
-                end_a, i = end_a + len(spelled_a[i]), i + 1
-            else:
-                end_b, j = end_b + len(spelled_b[j]), j + 1
-            if end_a == end_b:
-                left, right = a[first_a:i], b[first_b:j]
-                shown.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                links += [x << 32 | y for x in left for y in right]
-                first_a, first_b = i, j
-        self.shown.append(";".join(shown))
-        self.groups.append(len(shown))
-        self.links.append(np.array(links, dtype=np.int64))
+        self.shown: list[bytes] = []
+        self.bad = np.zeros(0, dtype=bool)
+        self.n_groups, self.first_link, self.n_links, self.links = (np.zeros(0, dtype=np.int64) for _ in range(4))
+
+    def align(self, ids: list[np.ndarray], sizes: list[np.ndarray]) -> None:
+        """Add windows, given as the ids of both sides and how many each window has.
+
+        A window is cut at the ends that both sides share, and all ids within
+        each part are linked. Both sides of a window have the same length.
+        """
+        n = len(sizes[0])
+        ends = [np.cumsum(table[x]) for table, x in zip(self.sizes, ids)]
+        total = int(ends[0][-1])
+        of_byte = np.repeat(np.arange(n), np.bincount(np.repeat(np.arange(n), sizes[0]), weights=self.sizes[0][ids[0]], minlength=n).astype(np.int64))
+        bad = np.zeros(n, dtype=bool)
+        bad[of_byte[self.spelled[0].spell(ids[0]) != self.spelled[1].spell(ids[1])]] = True
+        marks = np.zeros((2, total + 1), dtype=bool)
+        for mark, end in zip(marks, ends):
+            mark[end] = True
+        cuts = np.flatnonzero(marks[0] & marks[1])
+        groups = [np.searchsorted(cuts, end) for end in ends]
+        in_group = [np.bincount(g, minlength=len(cuts)) for g in groups]
+        window_of = of_byte[cuts - 1]
+        # Each link: every a id of a group with every b id of it.
+        partners = in_group[1][groups[0]]
+        firsts = (np.cumsum(in_group[1]) - in_group[1])[groups[0]]
+        links = np.repeat(ids[0], partners) << 32 | ids[1][ranges(firsts, partners)]
+        n_links = np.bincount(window_of, weights=in_group[0] * in_group[1], minlength=n).astype(np.int64)
+        # Ids as text: side a of a group, then side b, each id with the sign after it.
+        codes = []
+        for side, (x, g) in enumerate(zip(ids, groups)):
+            closes = np.append(g[1:] != g[:-1], True)
+            codes.append(len(SIGNS) * x + np.where(closes, 1 + side, 0))
+        order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
+        code = np.concatenate(codes)[order]
+        widths = np.bincount(window_of[np.concatenate(groups)[order]], weights=self.shown_ids.sizes[code], minlength=n)
+        raw, at = self.shown_ids.spell(code).tobytes(), [0, *np.cumsum(widths).astype(np.int64).tolist()]
+        self.shown += [raw[a:b] for a, b in zip(at, at[1:])]
+        self.bad = np.concatenate([self.bad, bad])
+        self.n_groups = np.concatenate([self.n_groups, np.bincount(window_of, minlength=n)])
+        self.first_link = np.concatenate([self.first_link, len(self.links) + np.cumsum(n_links) - n_links])
+        self.n_links, self.links = np.concatenate([self.n_links, n_links]), np.concatenate([self.links, links])
 
     def windows(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(tokens of both sides per text, text and number of every window in order); a text whose sides differ has none."""
@@ -156,14 +196,13 @@ class Aligner:
             key = mix(key + n.astype(np.uint64)) + (np.add.reduceat(
                 mix(x.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)), first) if len(first) else key)
         kinds, first, kind = np.unique(mix(key), return_index=True, return_inverse=True)
-        numbers = np.zeros(len(kinds), dtype=np.int64)
-        sides = [np.append(x, len(i)) for x, i in zip(at, ids)]
-        for k, (hashed, w) in enumerate(zip(kinds.tolist(), first.tolist())):
-            number = self.number.get(hashed)
-            if number is None:
-                number = self.number[hashed] = len(self.shown)
-                self.align(*(i[s[w]:s[w + 1]].tolist() for i, s in zip(ids, sides)))
-            numbers[k] = number
+        numbers = np.array([self.number.get(hashed, -1) for hashed in kinds.tolist()], dtype=np.int64)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            numbers[new] = np.arange(len(self.shown), len(self.shown) + len(new))
+            self.number.update(zip(kinds[new].tolist(), numbers[new].tolist()))
+            sizes = [np.diff(np.append(x, len(i)))[first[new]] for x, i in zip(at, ids)]
+            self.align([i[ranges(x[first[new]], n)] for i, x, n in zip(ids, at, sizes)], sizes)
         of = np.searchsorted(text_starts + length, starts[0][at[0]], side="right")
         return np.where(good, counts, 0), of, numbers[kind]
 
@@ -178,41 +217,34 @@ class Block:
 
     def add(self, aligner: Aligner, doc_ids: pa.Array, texts: Texts) -> None:
         counts, of, windows = aligner.windows(texts)
+        bad = np.bincount(of, weights=aligner.bad[windows], minlength=len(texts)) > 0
         shown = [aligner.shown[w] for w in windows.tolist()]
-        groups = np.array(aligner.groups, dtype=np.int64)[windows] if len(windows) else windows
-        n_links = np.array([len(aligner.links[w]) for w in windows.tolist()], dtype=np.int64)
         edges = np.searchsorted(of, np.arange(len(texts) + 1)).tolist()
-        bad = np.zeros(len(texts), dtype=bool)
-        digests = []
-        for k, (a, b) in enumerate(zip(edges, edges[1:])):
-            bad[k] = None in shown[a:b]
-            digests.append("" if a == b or bad[k] else hashlib.sha256(";".join(shown[a:b]).encode()).hexdigest())
-        total = lambda x: np.where(bad, 0, np.bincount(of, weights=x, minlength=len(texts))).astype(np.int64)
+        digests = ["" if a == b or wrong else hashlib.sha256(b"".join(shown[a:b])[:-1]).hexdigest()
+                   for a, b, wrong in zip(edges, edges[1:], bad.tolist())]
+        total = lambda x: np.where(bad, 0, np.bincount(of, weights=x[windows], minlength=len(texts))).astype(np.int64)
         self.columns.append(pa.RecordBatch.from_arrays(
-            [doc_ids, *(pa.array(np.where(bad, 0, n)) for n in counts), pa.array(total(groups)), pa.array(total(n_links)),
-             pa.array(digests, pa.string())], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]))
+            [doc_ids, *(pa.array(np.where(bad, 0, n)) for n in counts), pa.array(total(aligner.n_groups)),
+             pa.array(total(aligner.n_links)), pa.array(digests, pa.string())],
+            names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]))
         kept = ~bad[of]
         cells, times = np.unique((self.rows + of[kept]) << 32 | windows[kept], return_counts=True)
-        self.uses.append((cells >> 32, cells & 0xFFFFFFFF, times))
+        self.uses.append(tuple(x.astype(np.int32) for x in (cells >> 32, cells & 0xFFFFFFFF, times)))
         self.rows, self.size = self.rows + len(texts), self.size + len(texts.data)
 
     def written(self, aligner: Aligner) -> pa.RecordBatch:
         """The block as one row of ``BLOCKS``; windows and links are numbered within it."""
         docs, windows, times = (np.concatenate([u[k] for u in self.uses]) for k in range(3))
+        self.uses = []
         used, window = np.unique(windows, return_inverse=True)
-        own = [aligner.links[w] for w in used.tolist()]
-        sizes = np.array([len(x) for x in own], dtype=np.int64)
-        codes, link = np.unique(np.concatenate(own) if own else np.zeros(0, np.int64), return_inverse=True)
+        sizes = aligner.n_links[used]
+        codes, link = np.unique(aligner.links[ranges(aligner.first_link[used], sizes)], return_inverse=True)
         first, held = np.cumsum(sizes) - sizes, np.zeros(len(codes), dtype=np.int64)
-        for at in range(0, len(docs), 1 << 20):  # documents are in order; one cut by a slice is mended below
-            rows, w = docs[at:at + (1 << 20)], window[at:at + (1 << 20)]
-            cells = np.unique(np.repeat(rows, sizes[w]) * len(codes) + link[ranges(first[w], sizes[w])])
-            if at and len(cells) and docs[at - 1] == docs[at]:
-                before = window[np.searchsorted(docs, docs[at]):at]
-                same = cells // len(codes) == docs[at]
-                again = same & np.isin(cells % len(codes), link[ranges(first[before], sizes[before])])
-                cells = cells[~again]
-            held += np.bincount(cells % max(len(codes), 1), minlength=len(codes))
+        edges = np.searchsorted(docs, np.arange(0, self.rows + COUNT_DOCS, COUNT_DOCS)).tolist()
+        for a, b in zip(edges, edges[1:]):
+            w = window[a:b]
+            cells = np.repeat(docs[a:b].astype(np.int64), sizes[w]) * len(codes) + link[ranges(first[w], sizes[w])]
+            held += np.bincount(np.unique(cells) % max(len(codes), 1), minlength=len(codes))
         table = pa.Table.from_batches(self.columns).combine_chunks().to_struct_array().combine_chunks()
         links = pa.StructArray.from_arrays(
             [pa.array((codes >> 32).astype(np.int32)), pa.array((codes & 0xFFFFFFFF).astype(np.int32)), pa.array(held)],
