@@ -11,17 +11,16 @@ from commentlab.plans import comparison, modeling, prepare
 from commentlab.sources.tables import comment_rows
 
 
-def _valid_table(spark: SparkSession, data_dir: str, persist: bool = False) -> DataFrame:
+def _valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = clean.filter_valid(comment_rows(spark, data_dir))
-    rows = rows.select("id", "comment_text", binarize("target").alias("target_label"),
+    return rows.select("id", "comment_text", binarize("target").alias("target_label"),
                        type_label().alias("toxicity_type"), topic_label().alias("toxicity_topic"))
-    return modeling.modelling_table(rows, persist=persist)
 
 
 def _binary(spark: SparkSession, data_dir: str, kind: str, **params) -> DataFrame:
     # The learners pass over the training rows several times (split finding,
     # iterations), so the tokenized table is cached for the fit and released after.
-    table = _valid_table(spark, data_dir, persist=True)
+    table = modeling.modelling_table(_valid_rows(spark, data_dir))
     labelled = table.withColumn(modeling.INDEX_COL, F.col("target_label").cast("double"))
     model = modeling.fit_classifier(labelled.filter("split = 'train'"), kind, 1000, **params)
     table.unpersist()
@@ -32,7 +31,7 @@ def _binary(spark: SparkSession, data_dir: str, kind: str, **params) -> DataFram
 
 
 def _multiclass(spark: SparkSession, data_dir: str, label_col: str, kind: str, **params) -> DataFrame:
-    table = _valid_table(spark, data_dir, persist=True)
+    table = modeling.modelling_table(_valid_rows(spark, data_dir))
     dictionary = modeling.label_dictionary(table, label_col)
     indexed = dictionary.transform(table)
     model = modeling.fit_classifier(indexed.filter("split = 'train'"), kind, 1000, **params)
@@ -67,7 +66,7 @@ def forest_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold weighted F1 of each LR setting for toxic or not."""
-    return modeling.grid_search(_valid_table(spark, data_dir, persist=True), "target_label", "lr")
+    return modeling.grid_search(modeling.tuning_table(_valid_rows(spark, data_dir)), "target_label", "lr")
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _experiment(spark: SparkSession, data_dir: str, label: str, kind: str) -> DataFrame:
     prepared = prepare.prepare_comments(comment_rows(spark, data_dir))
-    table = modeling.modelling_table(prepared)
+    table = modeling.tuning_table(prepared)
     name = comparison.MODEL_NAMES[(kind, label)]
     result = modeling.run_experiment(table, comparison.LABEL_COLUMNS[label], kind, name)
     table.unpersist()
@@ -123,7 +122,7 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 def metrics_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy and error rates of the tuned toxic-or-not LR per identity topic."""
     prepared = prepare.prepare_comments(comment_rows(spark, data_dir))
-    table = modeling.modelling_table(prepared)
+    table = modeling.tuning_table(prepared)
     result = modeling.run_experiment(table, "target", "lr", "LR_target", keep=["toxicity_topic"])
     rates = comparison.error_rates_by_group(result.predictions, "toxicity_topic").persist()
     rates.count()
@@ -135,7 +134,7 @@ def identity_false_positive_rates(spark: SparkSession, data_dir: str) -> DataFra
     """Bias audit of the tuned toxic-or-not LR: wrongly flagged test rows per mentioned identity."""
     prepared = prepare.prepare_comments(comment_rows(spark, data_dir),
                                         keep={"mentions": mentioned(ALL_IDENTITY_COLUMNS)})
-    table = modeling.modelling_table(prepared)
+    table = modeling.tuning_table(prepared)
     result = modeling.run_experiment(table, "target", "lr", "LR_target", keep=["mentions"])
     rates = comparison.false_positives_by_mention(result.predictions, ALL_IDENTITY_COLUMNS).persist()
     rates.count()

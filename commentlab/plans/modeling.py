@@ -2,9 +2,9 @@
 
 Design for large inputs:
 
-* Tokens are computed once per row and cached; only the hashing stage and the
-  classifier are refitted during tuning, since the tokenizer and stop-word
-  filter have no fitted state.
+* For tuning, each row is tokenized and hashed once, to every width that the
+  settings ask for, and only these counts are cached. Fits of all models read
+  them; no text is touched again.
 * The class dictionary is fitted once on all prepared rows, so a class that is
   missing from a fold or from the test side never aborts a fit.
 * The train/test split and the folds come from hashes of the comment id, so
@@ -15,21 +15,25 @@ Design for large inputs:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, StopWordsRemover, StringIndexer, StringIndexerModel, Tokenizer
+from pyspark.ml.feature import (HashingTF, SQLTransformer, StopWordsRemover, StringIndexer, StringIndexerModel,
+                                Tokenizer)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from commentlab.operators import metrics
 from commentlab.operators.sampling import assign_folds, split_by_key
-from commentlab.operators.text import stop_free_tokens
+from commentlab.operators.text import hashed_counts, stop_free_tokens
 
 LR_NUM_FEATURES = [10, 100, 1000]
 LR_REG_PARAMS = [0.1, 0.01]
@@ -82,6 +86,19 @@ def modelling_table(rows: DataFrame, key_col: str = "id", text_col: str = "comme
     return table.persist(StorageLevel.MEMORY_AND_DISK) if persist else table
 
 
+def features_col(num_features: int) -> str:
+    return f"features_{num_features}"
+
+
+def tuning_table(rows: DataFrame, key_col: str = "id", text_col: str = "comment_text",
+                 num_features: list[int] = LR_NUM_FEATURES) -> DataFrame:
+    """Rows with their hashed counts at every width, a train/test side and a fold; persisted without text or tokens."""
+    table = modelling_table(rows, key_col, text_col, persist=False)
+    for n in num_features:
+        table = hashed_counts(table, output_col=features_col(n), num_features=n)
+    return table.drop("stop_free", text_col).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def class_name(index_col: str, classes: list[str]):
     """Map a class index column back to its name."""
     return F.element_at(F.array(*[F.lit(c) for c in classes]), F.col(index_col).cast("int") + 1)
@@ -101,7 +118,9 @@ def fit_classifier(train: DataFrame, kind: str, num_features: int = 1000, **para
 def text_pipeline(kind: str, num_features: int = 1000, text_col: str = "comment_text", **params) -> Pipeline:
     """The full estimator from raw text: tokenizer, stop words, hashing, classifier."""
     return Pipeline(stages=[
-        Tokenizer(inputCol=text_col, outputCol="_words"),
+        # Spark's own lower() does not depend on the JVM's locale; the tokenizer's does.
+        SQLTransformer(statement=f"SELECT *, lower({text_col}) AS _lowered FROM __THIS__"),
+        Tokenizer(inputCol="_lowered", outputCol="_words"),
         StopWordsRemover(inputCol="_words", outputCol="stop_free", locale="en_US"),
         HashingTF(inputCol="stop_free", outputCol="features", numFeatures=num_features),
         learner(kind, **params),
@@ -122,18 +141,43 @@ class ExperimentResult:
     predictions: DataFrame = field(repr=False)
 
 
-def _grid(htf: HashingTF, clf, kind: str, num_features, reg_params):
-    builder = ParamGridBuilder().addGrid(htf.numFeatures, list(num_features))
-    if kind == "lr":
-        builder = builder.addGrid(clf.regParam, list(reg_params))
-    return builder.build()
+def run_together(spark: SparkSession, tasks: list[Callable], at_once: int) -> list:
+    """Results of the tasks, up to ``at_once`` of them running in threads.
+
+    Spark keeps a thread's job settings in an object that a finishing job also
+    clears, so every task gets a copy of its own.
+    """
+    with ThreadPool(max(1, at_once)) as pool:
+        return pool.map(lambda task: task(), [inheritable_thread_target(spark)(task) for task in tasks], chunksize=1)
+
+
+def tuning_settings(kind: str, num_features: list[int] | None = None,
+                    reg_params: list[float] | None = None) -> list[tuple[int, float | None]]:
+    """(width, regularization) of every setting to try; forests have no regularization."""
+    widths = num_features or (LR_NUM_FEATURES if kind == "lr" else RF_NUM_FEATURES)
+    return [(n, r) for n in widths for r in ((reg_params or LR_REG_PARAMS) if kind == "lr" else [None])]
 
 
-def _fit_parallelism(spark, grid: list, requested: int | None) -> int:
-    """Fits run at once: one per setting unless asked otherwise, at most the cluster's parallelism."""
-    if requested:
-        return requested
-    return max(1, min(len(grid), spark.sparkContext.defaultParallelism))
+def fit_setting(train: DataFrame, kind: str, num_features: int, reg_param: float | None):
+    """The learner fitted on the counts of one width."""
+    params = {} if reg_param is None else {"reg_param": reg_param}
+    return learner(kind, **params).setFeaturesCol(features_col(num_features)).fit(train)
+
+
+def fold_scores(train: DataFrame, kind: str, settings: list[tuple[int, float | None]],
+                parallelism: int | None = None) -> list[float]:
+    """Mean weighted F1 of each setting over the folds, each fold scored by a model of the others."""
+    spark = train.sparkSession
+    evaluator = MulticlassClassificationEvaluator(labelCol=INDEX_COL, predictionCol="prediction", metricName="f1")
+    folds = [r["fold"] for r in train.select("fold").distinct().sort("fold").collect()]
+
+    def score(fold: int, setting: tuple[int, float | None]) -> float:
+        model = fit_setting(train.filter(F.col("fold") != fold), kind, *setting)
+        return evaluator.evaluate(model.transform(train.filter(F.col("fold") == fold)))
+
+    at_once = parallelism or min(len(settings), spark.sparkContext.defaultParallelism)
+    found = run_together(spark, [partial(score, f, s) for f in folds for s in settings], at_once)
+    return [sum(found[k::len(settings)]) / len(folds) for k in range(len(settings))]
 
 
 def run_experiment(table: DataFrame, label_col: str, kind: str, name: str, *,
@@ -142,36 +186,24 @@ def run_experiment(table: DataFrame, label_col: str, kind: str, name: str, *,
                    keep: list[str] | None = None) -> ExperimentResult:
     """Tune by k-fold cross-validation on weighted F1, refit on all training rows, test.
 
-    ``table`` comes from ``modelling_table``: it holds ``stop_free``, ``split``
+    ``table`` comes from ``tuning_table``: it holds hashed counts, ``split``
     and ``fold`` columns plus the label column. ``keep`` names extra columns
     carried into the predictions.
     """
     spark = table.sparkSession
-    num_features = num_features or (LR_NUM_FEATURES if kind == "lr" else RF_NUM_FEATURES)
-    reg_params = reg_params or LR_REG_PARAMS
+    settings = tuning_settings(kind, num_features, reg_params)
     dictionary = dictionary or label_dictionary(table, label_col)
     classes = list(dictionary.labels)
     indexed = dictionary.transform(table)
     train = indexed.filter(F.col("split") == "train")
     test = indexed.filter(F.col("split") == "test")
 
-    htf = HashingTF(inputCol="stop_free", outputCol="features")
-    clf = learner(kind)
-    grid = _grid(htf, clf, kind, num_features, reg_params)
-    evaluator = MulticlassClassificationEvaluator(labelCol=INDEX_COL, predictionCol="prediction", metricName="f1")
-    cv = CrossValidator(estimator=Pipeline(stages=[htf, clf]), estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=_fit_parallelism(spark, grid, parallelism), seed=SEED)
-    cv_model = cv.fit(train)
-
-    scores = []
-    for params, score in zip(grid, cv_model.avgMetrics):
-        values = {p.name: v for p, v in params.items()}
-        scores.append((int(values["numFeatures"]), float(values["regParam"]) if "regParam" in values else None,
-                       float(score)))
+    means = fold_scores(train, kind, settings, parallelism)
+    scores = [(*setting, mean) for setting, mean in zip(settings, means)]
     best = max(range(len(scores)), key=lambda i: (scores[i][2], -i))
     grid_scores = spark.createDataFrame(scores, "num_features int, reg_param double, mean_f1 double")
 
-    scored = cv_model.transform(test)
+    scored = fit_setting(train, kind, *settings[best]).transform(test)
     predictions = scored.select(
         "id", *(keep or []), class_name(INDEX_COL, classes).alias("label"),
         class_name("prediction", classes).alias("prediction"),
@@ -194,26 +226,12 @@ def run_experiment(table: DataFrame, label_col: str, kind: str, name: str, *,
 def grid_search(table: DataFrame, label_col: str, kind: str = "lr", num_features=None, reg_params=None,
                 parallelism: int | None = None) -> DataFrame:
     """Mean weighted F1 over the folds for every setting, on the training side only."""
-    num_features = num_features or (LR_NUM_FEATURES if kind == "lr" else RF_NUM_FEATURES)
-    reg_params = reg_params or LR_REG_PARAMS
-    spark = table.sparkSession
-    dictionary = label_dictionary(table, label_col)
-    train = dictionary.transform(table).filter(F.col("split") == "train")
-    htf = HashingTF(inputCol="stop_free", outputCol="features")
-    clf = learner(kind)
-    grid = _grid(htf, clf, kind, num_features, reg_params)
-    evaluator = MulticlassClassificationEvaluator(labelCol=INDEX_COL, predictionCol="prediction", metricName="f1")
-    cv = CrossValidator(estimator=Pipeline(stages=[htf, clf]), estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=_fit_parallelism(spark, grid, parallelism), seed=SEED)
-    # Only the fold scores are needed; CrossValidator refits the best setting as well.
-    model = cv.fit(train)
+    settings = tuning_settings(kind, num_features, reg_params)
+    train = label_dictionary(table, label_col).transform(table).filter(F.col("split") == "train")
+    means = fold_scores(train, kind, settings, parallelism)
     table.unpersist()
-    rows = []
-    for params, score in zip(grid, model.avgMetrics):
-        values = {p.name: v for p, v in params.items()}
-        rows.append((int(values["numFeatures"]), float(values.get("regParam")) if "regParam" in values else None,
-                     float(score)))
-    return spark.createDataFrame(rows, "num_features int, reg_param double, mean_f1 double")
+    return table.sparkSession.createDataFrame(
+        [(*setting, mean) for setting, mean in zip(settings, means)], "num_features int, reg_param double, mean_f1 double")
 
 
 def best_setting(grid_scores: DataFrame) -> DataFrame:

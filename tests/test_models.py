@@ -154,3 +154,51 @@ def test_compare_models_from_csv(spark, small_dir):
     cells = {(r.label, r.prediction): r.n for r in rf_type.cells.collect()}
     first_class = sorted(rf_type.classes)[0]
     assert block[0] == first_class + ": " + " ".join(str(cells[(first_class, p)]) for p in sorted(rf_type.classes))
+
+
+def test_tuning_hashes_once_and_scores_like_single_fits(spark, small_dir):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from commentlab.plans import prepare
+    from commentlab.sources.tables import comment_rows
+    prepared = prepare.prepare_comments(comment_rows(spark, small_dir))
+    table = modeling.tuning_table(prepared)
+    assert not {"comment_text", "stop_free"} & set(table.columns)
+    grid = {(r.num_features, r.reg_param): r.mean_f1 for r in modeling.grid_search(table, "target").collect()}
+    assert list(grid) == [(n, r) for n in (10, 100, 1000) for r in (0.1, 0.01)]
+    # One setting again, from tokens, one fold at a time.
+    tokens = modeling.modelling_table(prepared)
+    train = modeling.label_dictionary(tokens, "target").transform(tokens).filter("split = 'train'")
+    evaluator = MulticlassClassificationEvaluator(labelCol=modeling.INDEX_COL, metricName="f1")
+    scores = [evaluator.evaluate(modeling.fit_classifier(train.filter(f"fold != {k}"), "lr", 100, reg_param=0.1)
+                                 .transform(train.filter(f"fold = {k}"))) for k in range(3)]
+    assert math.isclose(grid[(100, 0.1)], sum(scores) / 3, abs_tol=1e-6)
+
+
+def test_fits_in_threads_share_no_job_settings(spark):
+    import threading
+    started, context = threading.Barrier(4), spark.sparkContext
+
+    def task(k):
+        context.setLocalProperty("test.own", str(k))
+        started.wait(60)
+        seen = context.getLocalProperty("test.own")
+        started.wait(60)
+        context.setLocalProperty("test.own", None)
+        return seen
+
+    assert modeling.run_together(spark, [lambda k=k: task(k) for k in range(4)], 4) == ["0", "1", "2", "3"]
+
+
+def test_lower_casing_does_not_depend_on_the_locale(spark):
+    rows = spark.createDataFrame([(k, t, float(k % 2)) for k, t in enumerate(["INSIPID", "calm"] * 20)],
+                                 f"id long, comment_text string, {modeling.INDEX_COL} double")
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))  # here the lower case of I has no dot
+    try:
+        model = modeling.text_pipeline("lr").fit(rows)
+        out = [r.probability[1] for r in model.transform(
+            spark.createDataFrame([("INSIPID",), ("insipid",)], "comment_text string")).collect()]
+    finally:
+        locale.setDefault(before)
+    assert out[0] == out[1]
