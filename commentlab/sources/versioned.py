@@ -45,14 +45,24 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(version_path(root, versions[-1])) if versions else None
 
 
-def publish(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the table at ``root``; returns its path."""
-    spark = df.sparkSession
-    fs, hroot, jvm = _fs(spark, root)
+def next_path(spark: SparkSession, root: str) -> str:
+    """Folder of the next version, one above every version begun so far."""
+    fs, hroot, _ = _fs(spark, root)
     existing = [0]
     if fs.exists(hroot):
         existing += [int(m.group(1)) for s in fs.listStatus(hroot)
                      if (m := _VERSION.match(s.getPath().getName()))]
-    path = version_path(root, max(existing) + 1)
+    return version_path(root, max(existing) + 1)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Make a version visible that was not written by Spark's own table writer."""
+    fs, marker, _ = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker, False).close()
+
+
+def publish(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of the table at ``root``; returns its path."""
+    path = next_path(df.sparkSession, root)
     df.write.mode("errorifexists").parquet(path)
     return path
