@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentlab.llm.text_arrays import blocks
-from commentlab.llm.tokens import byte_bpe
+from commentlab.llm.tokens import ByteBpe
 from commentlab.session import scratch_path
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -37,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     repeated pieces, and columns other than doc_id and text are left out.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(tokenizer)
+        encoder = ByteBpe(tokenizer)  # goes with its task, as workers live on
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             doc_ids = batch.column(0)

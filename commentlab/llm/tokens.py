@@ -265,12 +265,6 @@ class WordBpe(ChunkEncoder):
         return ids[ids != self.space].astype("<u4"), np.diff(ends, prepend=-1) - 1
 
 
-@lru_cache(maxsize=2)
-def byte_bpe(path: str) -> ByteBpe:
-    """This worker's encoder for a byte-level file, kept between tasks."""
-    return ByteBpe(path)
-
-
 @lru_cache(maxsize=2)
 def word_bpe(path: str) -> WordBpe:
     """This worker's encoder for a file with word ends, kept between tasks."""
