@@ -3,21 +3,30 @@
 The model predicts each byte from the five before it, one model per language,
 with modified Kneser-Ney smoothing. It learns from texts that pass the
 repetition rules and whose mix of bytes is usual for their language, so that
-junk does not teach the model to expect junk. Spark counts and smooths every
-n-gram of the corpus; none is left out, so the model grows with the corpus.
-For scoring it is cut into ranges of keys, and a task holds one range at a
-time. Documents far outside the usual spread of their language are rejected:
-text that repeats itself is predicted too well, noise too badly.
+junk does not teach the model to expect junk. No n-gram of the corpus is left
+out, so the model grows with the corpus.
+
+Each block of text stores its different n-grams once, in sorted arrays. Those
+that share a language and the two bytes before the last meet in one part of the
+model, which holds all that their probabilities need. The same arrays then look
+up their bits part by part, and the bits go back to their blocks. Nothing of
+the model passes through the driver, and a task holds one part at a time.
+
+Documents far outside the usual spread of their language are rejected: text
+that repeats itself is predicted too well, noise too badly.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +43,17 @@ MOST_LANGUAGES = (1 << 15) - 1
 SPREADS, LEARNED_SPREADS = 12, 3
 #: Least such distance, as a share of the median.
 LEAST_SPREAD = 0.005
-#: N-grams in one range of the model, and bytes of text that are scored together.
-RANGE_KEYS, CHUNK_BYTES = 4_000_000, 1 << 25
+#: Bytes of text whose n-grams are counted and looked up together.
+BLOCK_BYTES = 1 << 22
+#: Parts of the model for up to so many bytes of text.
+LEAST_PARTS, PART_BYTES = 64, 1 << 30
+#: Numbers that tell texts apart when an n-gram's only text is looked for; copies share one.
+MOST_OWNERS = 65_534
 LEAST_WORDS, WINDOW, MOST_REPEATED = 20, 8, 0.3
 
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+PIECE_TYPES = (pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4)
+
 SYMBOL = np.zeros(256, dtype=bool)
 SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -114,9 +130,8 @@ class ByteMix:
         return (bits >= self.low[languages]) & (bits <= self.high[languages])
 
 
-def byte_mix(docs: DataFrame, numbers: dict) -> ByteMix:
-    counts = count_bytes(docs, numbers) + 1.0
-    bits = -np.log2(counts / counts.sum(axis=1, keepdims=True))
+def byte_mix(docs: DataFrame, numbers: dict, frequency: np.ndarray) -> ByteMix:
+    bits = -np.log2(frequency)
     found = ByteMix(bits, np.full(len(bits), -np.inf), np.full(len(bits), np.inf))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,116 +148,6 @@ def byte_mix(docs: DataFrame, numbers: dict) -> ByteMix:
     return found
 
 
-def count_ngrams(docs: DataFrame, numbers: dict, mix_of_bytes: ByteMix) -> DataFrame:
-    """(key, n) of all documents (lang, text): n counts only the texts to learn from, and may be 0."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            every, at = np.unique(np.concatenate(keys), return_inverse=True)
-            return every, np.bincount(at, weights=np.concatenate(counts), minlength=len(every)).astype(np.int64)
-
-        def batch_of() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names=["key", "n"])
-
-        for batch in batches:
-            languages = numbered(batch.column(0), numbers)
-            for first, texts in blocks(batch.column(1), 1 << 21):
-                own = languages[first:first + len(texts)]
-                words, *_, repeated = repetition(texts)
-                learn = ~fails(words, repeated) & mix_of_bytes.is_usual(texts, own)
-                key, of = ngrams(texts, own)
-                for mask, weight in ((learn[of], 1), (~learn[of], 0)):
-                    kinds, n = np.unique(key[mask], return_counts=True)
-                    keys.append(kinds)
-                    counts.append(n * weight)
-                if sum(map(len, keys)) > 6_000_000:
-                    keys, counts = ([x] for x in merged())
-                    if len(keys[0]) > 3_000_000:
-                        yield batch_of()
-                        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        yield batch_of()
-
-    return docs.select("lang", "text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def train(counts: DataFrame) -> DataFrame:
-    """(key, p): the smoothed probability of the last byte of every n-gram after the bytes before it.
-
-    Shorter n-grams count the different bytes seen before them. An n-gram that
-    was never learned gets what its context leaves to the shorter ones.
-    """
-    spark = counts.sparkSession
-
-    def stored(frame: DataFrame) -> DataFrame:
-        path = scratch_path(spark, "ngrams")
-        frame.write.parquet(path)
-        return spark.read.parquet(path)
-
-    language = F.shiftright("key", LANGUAGE_SHIFT)
-    of_language = F.shiftleft(language, LANGUAGE_SHIFT)
-    suffix = lambda order: of_language.bitwiseOR(F.col("key").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)))
-    levels = [stored(counts)]
-    for order in range(ORDER, 1, -1):
-        levels.append(stored(levels[-1].groupBy(suffix(order).alias("key")).agg(F.count_if(F.col("n") > 0).alias("n"))))
-    lower, n = None, F.col("n")
-    for order, level in enumerate(reversed(levels), 1):
-        few = level.groupBy(language.alias("language")).agg(
-            *(F.count_if(n == k).cast("double").alias(f"n{k}") for k in range(1, 5)))
-        # The discounts of modified Kneser-Ney for n-grams seen once, twice and more often. Without any discount,
-        # unseen n-grams would be impossible; half the count stands in where the estimate is not above 0.
-        y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
-        estimates = [(k, k - (k + 1) * y * F.try_divide(f"n{k + 1}", f"n{k}")) for k in (1, 2, 3)]
-        discounts = few.select("language", *(F.when(d > 0, d).otherwise(F.lit(k / 2)).alias(f"d{k}") for k, d in estimates))
-        body = F.col("key").bitwiseAND(F.lit((1 << LANGUAGE_SHIFT) - 1))
-        known = level.withColumn("language", language).join(F.broadcast(discounts), "language").select(
-            "key", "n", F.least(n, F.when(n == 1, F.col("d1")).when(n == 2, F.col("d2")).otherwise(F.col("d3"))).alias("cut"),
-            of_language.bitwiseOR(F.shiftright(body, 8)).alias("context"), suffix(order).alias("suffix"))
-        contexts = known.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cut_total"))
-        known = known.join(contexts, "context")
-        known = known.withColumn("lower", F.lit(1 / 256)) if lower is None else known.join(
-            lower.select(F.col("key").alias("suffix"), F.col("p").alias("lower")), "suffix")
-        own, left = F.try_divide(n - F.col("cut"), "total"), F.try_divide("cut_total", "total")
-        lower = stored(known.select("key", (F.coalesce(own, F.lit(0.0)) + F.coalesce(left, F.lit(1.0)) * F.col("lower")).alias("p")))
-    return lower
-
-
-@dataclass
-class Range:
-    """Sorted keys and the bits of each."""
-
-    keys: np.ndarray
-    bits: np.ndarray
-
-
-def ranges_of(model: DataFrame) -> list[Broadcast]:
-    """The whole model in ranges of keys; only one of them at a time passes through the driver."""
-    n = -(-model.count() // RANGE_KEYS)
-    edges = model.agg(F.percentile_approx("key", [k / n for k in range(1, n)], 10_000)).first()[0] if n > 1 else []
-    found = []
-    for low, high in zip([None, *edges], [*edges, None]):
-        inside = model if low is None else model.filter(F.col("key") >= low)
-        inside = inside if high is None else inside.filter(F.col("key") < high)
-        table = inside.select("key", (-F.log2("p")).cast("float").alias("bits")).toArrow()
-        keys = table["key"].to_numpy()
-        order = np.argsort(keys)
-        found.append(model.sparkSession.sparkContext.broadcast(Range(keys[order], table["bits"].to_numpy()[order])))
-    return found
-
-
-def bits_of(keys: np.ndarray, model: list[Broadcast]) -> np.ndarray:
-    """The bits of sorted keys, all of which the model has."""
-    bits = np.zeros(len(keys), dtype=np.float32)
-    for part in model:
-        # Loading from the file each time, a worker never holds more than one range.
-        path = getattr(part, "_path", None)
-        held = part.load_from_path(path) if path else part.value
-        if len(held.keys):
-            a, b = np.searchsorted(keys, held.keys[0]), np.searchsorted(keys, held.keys[-1], side="right")
-            bits[a:b] = held.bits[np.searchsorted(held.keys, keys[a:b])]
-    return bits
-
-
 def repetition(texts: Texts) -> list[np.ndarray]:
     """Per text: words, characters in words, symbols, repeated lines, words in repeated windows."""
     n, data = len(texts), texts.data
@@ -269,48 +174,197 @@ def repetition(texts: Texts) -> list[np.ndarray]:
             per_text(of_byte, SYMBOL[data]), per_text(line_of, repeated_line), per_text(of, np.cumsum(cover[:-1]) > 0)]
 
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-
-
 def fails(n_words, n_repeat_words):
     """Whether texts fail the base rules; takes columns or arrays."""
     return (n_words < LEAST_WORDS) | (n_repeat_words * 100 > n_words * int(100 * MOST_REPEATED))
 
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+def merged(keys: np.ndarray, n: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted different keys, the sum of n of each, and its owner: the only text it was learned from, or 0."""
+    order = np.argsort(keys)
+    keys, n, owners = keys[order], n[order], owners[order]
+    first = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
+    if not len(first):
+        return keys, n, owners
+    low = np.minimum.reduceat(np.where(n > 0, owners, MOST_OWNERS + 1), first)
+    high = np.maximum.reduceat(np.where(n > 0, owners, 0), first)
+    return keys[first], np.add.reduceat(n, first), np.where(low == high, low, 0)
+
+
+def discounts(n: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """What modified Kneser-Ney takes off each count n, estimated per group from how many counts are 1, 2, 3 and 4."""
+    few = np.array([np.bincount(group[n == k], minlength=group.max(initial=-1) + 1) for k in range(1, 5)], dtype=float)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        y = few[0] / (few[0] + 2 * few[1])
+        found = np.array([k - (k + 1) * y * few[k] / few[k - 1] for k in (1, 2, 3)])
+    # Without any discount, unseen n-grams would be impossible; half the count stands in where there is no estimate above 0.
+    found = np.where(found > 0, found, np.array([[0.5], [1.0], [1.5]]))
+    return np.where(n > 0, found[np.clip(n, 1, 3) - 1, group], 0.0)
+
+
+def probabilities(keys: np.ndarray, n: np.ndarray, owners: np.ndarray, frequency: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """The smoothed probability of the last byte of each n-gram after the bytes before it.
+
+    Takes merged n-grams, all of those that share a language and the two bytes
+    before the last. Shorter n-grams count the different bytes seen before
+    them; after fewer than two bytes, the frequency of a byte in its language
+    decides. An n-gram learned from one text alone would only predict that text
+    itself, so its whole count goes to the shorter n-grams.
+    """
+    language = keys >> LANGUAGE_SHIFT
+    if order < 3:
+        return frequency[language, keys & 255]
+    suffix = language << LANGUAGE_SHIFT | keys & ((1 << 8 * (order - 1)) - 1)
+    shorter = merged(suffix, (n > 0).astype(np.int64), owners)
+    lower = probabilities(*shorter, frequency, order - 1)[np.searchsorted(shorter[0], suffix)]
+    _, group = np.unique(language << 16 | keys >> 8 & 0xFFFF, return_inverse=True)
+    cut = np.where(owners > 0, n, discounts(np.where(owners > 0, 0, n), group))
+    _, context = np.unique(keys >> 8, return_inverse=True)
+    total, left = np.bincount(context, weights=n)[context], np.bincount(context, weights=cut)[context]
+    seen = np.maximum(total, 1)
+    return np.where(total > 0, (n - cut) / seen + left / seen * lower, lower)
 
 
-def measure(docs: DataFrame, numbers: dict, model: list[Broadcast]) -> DataFrame:
-    """(doc_id, language, measures, bits_per_byte) of every row; NULL bits for a text shorter than ``ORDER`` bytes."""
-    def scored(pending: list) -> Iterator[pa.RecordBatch]:
-        kinds = np.unique(np.concatenate([own for _, own, _, _ in pending]))
-        bits = bits_of(kinds, model)
-        for columns, own, at, count in pending:
-            sums = np.concatenate([[0.0], np.cumsum(bits[np.searchsorted(kinds, own)][at], dtype=np.float64)])
-            ends = np.cumsum(count)
-            mean = np.where(count > 0, (sums[ends] - sums[ends - count]) / np.maximum(count, 1), np.nan)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(mean, from_pandas=True)],
-                                             names=["doc_id", "language", *MEASURES, "bits_per_byte"])
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes; those of equal weight stand together, as neighbours mostly share the higher ones."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    flat = np.frombuffer(pa.decompress(data, n * width, "zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(flat.reshape(width, n).T).reshape(-1).view(kind)
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    return packed(np.diff(keys, prepend=0))
+
+
+def unpacked_keys(data: bytes, n: int) -> np.ndarray:
+    return np.cumsum(unpacked(data, n, np.int64))
+
+
+def part_count(size: int) -> int:
+    """Parts of the model for so many bytes of text: twice as many for four times the text, so neither parts nor the
+    pieces of one part become too many."""
+    parts = LEAST_PARTS
+    while size > PART_BYTES * (parts // LEAST_PARTS) ** 2:
+        parts *= 2
+    return parts
+
+
+def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order, bounds): keys[order] holds those of part k from bounds[k] to bounds[k + 1], in their old order."""
+    pair = keys >> LANGUAGE_SHIFT << 16 | keys >> 8 & 0xFFFF
+    part = (mix(pair.astype(np.uint64)) & np.uint64(parts - 1)).astype(np.int32)
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+
+
+PIECES = "part int, block long, size long, keys binary, n binary, owners binary, texts binary"
+
+
+def pieces(docs: DataFrame, numbers: dict, mix_of_bytes: ByteMix, parts: int) -> DataFrame:
+    """Documents in blocks of some MB: a row with the block's measured texts, and one with its n-grams of each part."""
+    names = [field.split()[0] for field in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             languages = numbered(batch.column(1), numbers)
-            for first, texts in blocks(batch.column(2), 1 << 21):
+            for first, texts in blocks(batch.column(2), BLOCK_BYTES):
                 own = languages[first:first + len(texts)]
-                columns = [batch.column(0).slice(first, len(texts)),
-                           *(pa.array(x.astype(np.int64)) for x in [own, *repetition(texts)])]
+                measures = repetition(texts)
+                learn = ~fails(measures[0], measures[-1]) & mix_of_bytes.is_usual(texts, own)
+                owners = np.array([zlib.crc32(texts.raw(k)) % MOST_OWNERS + 1 for k in range(len(texts))])
+                held = pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(texts)), *(pa.array(x.astype(np.int64)) for x in [own, *measures]),
+                     batch.column(2).slice(first, len(texts))], names=["doc_id", "language", *MEASURES, "text"])
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(held)
+                rows = [(-1, block, len(texts), None, None, None, sink.getvalue().to_pybytes())]
                 keys, of = ngrams(texts, own)
-                kinds, at = np.unique(keys, return_inverse=True)
-                pending.append((columns, kinds, at.astype(np.int32), np.bincount(of, minlength=len(texts))))
-                size += len(texts.data)
-                if size >= CHUNK_BYTES:
-                    yield from scored(pending)
-                    pending, size = [], 0
-        if pending:
-            yield from scored(pending)
-
-    return docs.mapInArrow(
+                keys, n, owners = merged(keys, learn[of].astype(np.int64), owners[of])
+                order, bounds = by_part(keys, parts)
+                for part in np.flatnonzero(np.diff(bounds)):
+                    at = order[bounds[part]:bounds[part + 1]]
+                    rows.append((int(part), block, len(at), packed_keys(keys[at]), packed(n[at].astype(np.uint32)),
+                                 packed(owners[at].astype(np.uint16)), None))
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), PIECE_TYPES)], names=names)
+                block += 1
+
+    return docs.select("doc_id", "lang", "text").mapInArrow(run, PIECES)
+
+
+def in_parts(rows: DataFrame) -> DataFrame:
+    """All rows of a part in one task, one after another, by block."""
+    return rows.repartition("part").sortWithinPartitions("part", "block")
+
+
+def train(grams: DataFrame, frequency: np.ndarray) -> DataFrame:
+    """(part, size, keys, bits): the model, one row of sorted n-grams and their bits per part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in groupby((r for batch in batches for r in batch.to_pylist()), key=itemgetter("part")):
+            known, fresh, waiting = None, [], 0
+            for r in rows:
+                fresh.append((unpacked_keys(r["keys"], r["size"]), unpacked(r["n"], r["size"], np.uint32).astype(np.int64),
+                              unpacked(r["owners"], r["size"], np.uint16).astype(np.int64)))
+                waiting += r["size"]
+                if waiting > max(1_000_000, len(known[0]) if known else 0):
+                    known, fresh, waiting = merged(*map(np.concatenate, zip(*fresh, *([known] if known else [])))), [], 0
+            if fresh:
+                known = merged(*map(np.concatenate, zip(*fresh, *([known] if known else []))))
+            bits = -np.log2(probabilities(*known, frequency))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([len(bits)]), pa.array([packed_keys(known[0])]),
+                 pa.array([packed(bits.astype(np.float16))])], names=["part", "size", "keys", "bits"])
+
+    return in_parts(grams.select("part", "block", "size", "keys", "n", "owners")).mapInArrow(
+        run, "part int, size long, keys binary, bits binary")
+
+
+def look_up(grams: DataFrame, model: DataFrame) -> DataFrame:
+    """(block, part, size, bits) of every block's n-grams; a task holds one part of the model at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for r in batch.to_pylist():
+                keys = unpacked_keys(r["keys"], r["size"])
+                if r["bits"] is not None:
+                    held, bits = keys, unpacked(r["bits"], r["size"], np.float16)
+                else:
+                    found.append((r["block"], r["part"], r["size"], packed(bits[np.searchsorted(held, keys)])))
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, t) for x, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
+                    names=["block", "part", "size", "bits"])
+
+    # The model's row has no block and so comes before the blocks' rows of its part.
+    both = model.select("part", F.lit(None).cast("long").alias("block"), "size", "keys", "bits").unionByName(
+        grams.select("part", "block", "size", "keys", F.lit(None).cast("binary").alias("bits")))
+    return in_parts(both).mapInArrow(run, "block long, part int, size long, bits binary")
+
+
+def score(texts: DataFrame, bits: DataFrame, parts: int) -> DataFrame:
+    """(doc_id, language, measures, bits_per_byte) of every row; NULL bits for a text shorter than ``ORDER`` bytes."""
+    def run(block: pa.Table) -> pa.Table:
+        rows = sorted(block.to_pylist(), key=itemgetter("part"))
+        held = pa.ipc.open_stream(rows[0]["texts"]).read_all().combine_chunks().to_batches()[0]
+        (_, every), = blocks(held.column("text"), max(1, held.nbytes))
+        keys, of = ngrams(every, held.column("language").to_numpy())
+        at = np.argsort(keys)
+        keys, count = np.unique(keys[at], return_counts=True)
+        own = np.zeros(len(keys), dtype=np.float64)
+        if len(rows) > 1:
+            own[by_part(keys, parts)[0]] = np.concatenate([unpacked(r["bits"], r["size"], np.float16) for r in rows[1:]])
+        total = np.bincount(of[at], weights=np.repeat(own, count), minlength=len(every))
+        n = np.bincount(of, minlength=len(every))
+        mean = np.where(n > 0, total / np.maximum(n, 1), np.nan)
+        return pa.Table.from_batches([held]).drop_columns("text").append_column("bits_per_byte", pa.array(mean, from_pandas=True))
+
+    both = texts.select("block", "part", "size", "texts", F.lit(None).cast("binary").alias("bits")).unionByName(
+        bits.withColumn("texts", F.lit(None).cast("binary")))
+    return both.groupBy("block").applyInArrow(
         run, f"doc_id long, language long, {', '.join(f'{m} long' for m in MEASURES)}, bits_per_byte double")
 
 
@@ -326,12 +380,19 @@ def judged(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
     numbers = language_numbers(docs)
-    model = ranges_of(train(count_ngrams(docs, numbers, byte_mix(docs, numbers))))
-    path = scratch_path(spark, "measured")
-    measure(docs, numbers, model).write.parquet(path)
-    for part in model:
-        part.destroy()
-    rows = spark.read.parquet(path).withColumn("base_failed", fails(F.col("n_words"), F.col("n_repeat_words")))
+    counts = count_bytes(docs, numbers)
+    parts, frequency = part_count(int(counts.sum())), (counts + 1.0) / (counts + 1.0).sum(axis=1, keepdims=True)
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    held = stored(pieces(docs, numbers, byte_mix(docs, numbers, frequency), parts), "text-blocks")
+    grams = held.filter("part >= 0")
+    bits = look_up(grams, stored(train(grams, frequency), "language-model"))
+    measured = stored(score(held.filter("part < 0"), bits, parts), "measured")
+    rows = measured.withColumn("base_failed", fails(F.col("n_words"), F.col("n_repeat_words")))
     bands = usual(rows.filter("NOT base_failed"), "bits_per_byte", SPREADS)
     within = F.col("bits_per_byte").between(F.col("low"), F.col("high"))
     # There are never more bands than a broadcast can hold.
