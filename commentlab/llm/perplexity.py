@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +39,17 @@ ORDER = 6
 LANGUAGE_SHIFT = 8 * ORDER
 #: Languages with a model of their own; any further ones, the rarest, share number 0.
 MOST_LANGUAGES = (1 << 15) - 1
-#: How many times the distance from median to quartile a text may lie from its language's median:
-#: to be kept, and for its mix of bytes, to be learned from.
-SPREADS, LEARNED_SPREADS = 12, 3
-#: Least such distance, as a share of the median.
-LEAST_SPREAD = 0.005
-#: Bytes of text whose n-grams are counted and looked up together.
-BLOCK_BYTES = 1 << 22
+#: How far a text may lie from its language's median, to be kept and, for its mix of bytes, to be learned from: so many
+#: times the distance from median to quartile, or such a share of the median below and above it if that is more. Short
+#: texts made of common lines lie far below the others, and are fine.
+KEPT, LEARNED = (12, 0.45, 0.2), (3, 0.015, 0.015)
+#: Bytes of text whose n-grams are sorted at once, and in a block, whose n-grams are stored and looked up together.
+SLICE_BYTES, BLOCK_BYTES = 1 << 21, 1 << 24
 #: Parts of the model for up to so many bytes of text.
 LEAST_PARTS, PART_BYTES = 64, 1 << 30
-#: Numbers that tell texts apart when an n-gram's only text is looked for; copies share one.
-MOST_OWNERS = 65_534
+#: Numbers that tell texts apart when an n-gram's only text is looked for; copies share one. Two texts that share one by
+#: chance count as one, for the few n-grams that only they have.
+MOST_OWNERS = 254
 LEAST_WORDS, WINDOW, MOST_REPEATED = 20, 8, 0.3
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -101,13 +102,13 @@ def count_bytes(docs: DataFrame, numbers: dict) -> np.ndarray:
     return counts
 
 
-def usual(rows: DataFrame, column: str, spreads: float) -> DataFrame:
+def usual(rows: DataFrame, column: str, spreads: float, below: float, above: float) -> DataFrame:
     """(language, low, high): the band around each language's median that its quartiles suggest."""
     quartiles = rows.groupBy("language").agg(F.percentile_approx(column, [0.25, 0.5, 0.75], 10_000).alias("q"))
     low, median, high = (F.col("q")[k] for k in range(3))
-    reach = lambda distance: spreads * F.greatest(distance, LEAST_SPREAD * median)
-    return quartiles.select("language", (median - reach(median - low)).alias("low"),
-                            (median + reach(high - median)).alias("high"))
+    reach = lambda distance, share: F.greatest(spreads * distance, share * median)
+    return quartiles.select("language", (median - reach(median - low, below)).alias("low"),
+                            (median + reach(high - median, above)).alias("high"))
 
 
 @dataclass
@@ -143,7 +144,7 @@ def byte_mix(docs: DataFrame, numbers: dict, frequency: np.ndarray) -> ByteMix:
                     [pa.array(own), pa.array(found.mean_bits(texts, own), from_pandas=True)], names=["language", "bits"])
 
     measured = docs.select("lang", "text").mapInArrow(run, "language long, bits double").filter("bits IS NOT NULL")
-    for r in usual(measured, "bits", LEARNED_SPREADS).collect():
+    for r in usual(measured, "bits", *LEARNED).collect():
         found.low[r["language"]], found.high[r["language"]] = r["low"], r["high"]
     return found
 
@@ -267,31 +268,40 @@ def pieces(docs: DataFrame, numbers: dict, mix_of_bytes: ByteMix, parts: int) ->
     """Documents in blocks of some MB: a row with the block's measured texts, and one with its n-grams of each part."""
     names = [field.split()[0] for field in PIECES.split(", ")]
 
+    def rows_of(block: int, texts: list[pa.RecordBatch], grams: list[tuple]) -> pa.RecordBatch:
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+        with pa.ipc.new_stream(sink, texts[0].schema, options=options) as stream:
+            for held in texts:
+                stream.write_batch(held)
+        rows = [(-1, block, sum(map(len, texts)), None, None, None, sink.getvalue().to_pybytes())]
+        keys, n, owners = merged(*map(np.concatenate, zip(*grams)))
+        order, bounds = by_part(keys, parts)
+        for part in np.flatnonzero(np.diff(bounds)):
+            at = order[bounds[part]:bounds[part + 1]]
+            rows.append((int(part), block, len(at), packed_keys(keys[at]), packed(n[at].astype(np.uint32)),
+                         packed(owners[at].astype(np.uint8)), None))
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), PIECE_TYPES)], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        block, waiting, grams, size = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
             languages = numbered(batch.column(1), numbers)
-            for first, texts in blocks(batch.column(2), BLOCK_BYTES):
+            for first, texts in blocks(batch.column(2), SLICE_BYTES):
                 own = languages[first:first + len(texts)]
                 measures = repetition(texts)
                 learn = ~fails(measures[0], measures[-1]) & mix_of_bytes.is_usual(texts, own)
                 owners = np.array([zlib.crc32(texts.raw(k)) % MOST_OWNERS + 1 for k in range(len(texts))])
-                held = pa.RecordBatch.from_arrays(
+                waiting.append(pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), *(pa.array(x.astype(np.int64)) for x in [own, *measures]),
-                     batch.column(2).slice(first, len(texts))], names=["doc_id", "language", *MEASURES, "text"])
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                    stream.write_batch(held)
-                rows = [(-1, block, len(texts), None, None, None, sink.getvalue().to_pybytes())]
+                     batch.column(2).slice(first, len(texts))], names=["doc_id", "language", *MEASURES, "text"]))
                 keys, of = ngrams(texts, own)
-                keys, n, owners = merged(keys, learn[of].astype(np.int64), owners[of])
-                order, bounds = by_part(keys, parts)
-                for part in np.flatnonzero(np.diff(bounds)):
-                    at = order[bounds[part]:bounds[part + 1]]
-                    rows.append((int(part), block, len(at), packed_keys(keys[at]), packed(n[at].astype(np.uint32)),
-                                 packed(owners[at].astype(np.uint16)), None))
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), PIECE_TYPES)], names=names)
-                block += 1
+                grams.append(merged(keys, learn[of].astype(np.int64), owners[of]))
+                size += len(texts.data)
+                if size >= BLOCK_BYTES:
+                    yield rows_of(block, waiting, grams)
+                    block, waiting, grams, size = block + 1, [], [], 0
+        if waiting:
+            yield rows_of(block, waiting, grams)
 
     return docs.select("doc_id", "lang", "text").mapInArrow(run, PIECES)
 
@@ -308,7 +318,7 @@ def train(grams: DataFrame, frequency: np.ndarray) -> DataFrame:
             known, fresh, waiting = None, [], 0
             for r in rows:
                 fresh.append((unpacked_keys(r["keys"], r["size"]), unpacked(r["n"], r["size"], np.uint32).astype(np.int64),
-                              unpacked(r["owners"], r["size"], np.uint16).astype(np.int64)))
+                              unpacked(r["owners"], r["size"], np.uint8).astype(np.int64)))
                 waiting += r["size"]
                 if waiting > max(1_000_000, len(known[0]) if known else 0):
                     known, fresh, waiting = merged(*map(np.concatenate, zip(*fresh, *([known] if known else [])))), [], 0
@@ -347,24 +357,32 @@ def look_up(grams: DataFrame, model: DataFrame) -> DataFrame:
 
 def score(texts: DataFrame, bits: DataFrame, parts: int) -> DataFrame:
     """(doc_id, language, measures, bits_per_byte) of every row; NULL bits for a text shorter than ``ORDER`` bytes."""
-    def run(block: pa.Table) -> pa.Table:
-        rows = sorted(block.to_pylist(), key=itemgetter("part"))
-        held = pa.ipc.open_stream(rows[0]["texts"]).read_all().combine_chunks().to_batches()[0]
-        (_, every), = blocks(held.column("text"), max(1, held.nbytes))
-        keys, of = ngrams(every, held.column("language").to_numpy())
-        at = np.argsort(keys)
-        keys, count = np.unique(keys[at], return_counts=True)
-        own = np.zeros(len(keys), dtype=np.float64)
-        if len(rows) > 1:
-            own[by_part(keys, parts)[0]] = np.concatenate([unpacked(r["bits"], r["size"], np.float16) for r in rows[1:]])
-        total = np.bincount(of[at], weights=np.repeat(own, count), minlength=len(every))
-        n = np.bincount(of, minlength=len(every))
-        mean = np.where(n > 0, total / np.maximum(n, 1), np.nan)
-        return pa.Table.from_batches([held]).drop_columns("text").append_column("bits_per_byte", pa.array(mean, from_pandas=True))
-
-    both = texts.select("block", "part", "size", "texts", F.lit(None).cast("binary").alias("bits")).unionByName(
-        bits.withColumn("texts", F.lit(None).cast("binary")))
-    return both.groupBy("block").applyInArrow(
+    def scored(stream: bytes, found: list[dict]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in pa.ipc.open_stream(stream):
+            (_, every), = blocks(batch.column("text"), max(1, batch.nbytes))
+            keys, of = ngrams(every, batch.column("language").to_numpy())
+            at = np.argsort(keys)
+            held.append((batch.drop_columns("text"), *np.unique(keys[at], return_counts=True), of[at].astype(np.int32)))
+        known = np.unique(np.concatenate([keys for _, keys, _, _ in held]))
+        own = np.zeros(len(known))
+        if found:
+            own[by_part(known, parts)[0]] = np.concatenate(
+                [unpacked(r["bits"], r["size"], np.float16) for r in sorted(found, key=itemgetter("part"))])
+        for batch, keys, count, of in held:
+            total = np.bincount(of, weights=np.repeat(own[np.searchsorted(known, keys)], count), minlength=len(batch))
+            n = np.bincount(of, minlength=len(batch))
+            mean = np.where(n > 0, total / np.maximum(n, 1), np.nan)
+            yield batch.append_column("bits_per_byte", pa.array(mean, from_pandas=True))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                yield from scored(batch.column("texts")[k].as_py(), batch.column("found")[k].as_py() or [])
+
+    found = bits.groupBy("block").agg(F.collect_list(F.struct("part", "size", "bits")).alias("found"))
+    # Never a broadcast: the bits grow with the corpus, and Spark can't tell their size beforehand.
+    return texts.join(found.hint("merge"), "block", "left").select("texts", "found").mapInArrow(
         run, f"doc_id long, language long, {', '.join(f'{m} long' for m in MEASURES)}, bits_per_byte double")
 
 
@@ -388,12 +406,19 @@ def judged(docs: DataFrame) -> DataFrame:
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    held = stored(pieces(docs, numbers, byte_mix(docs, numbers, frequency), parts), "text-blocks")
-    grams = held.filter("part >= 0")
-    bits = look_up(grams, stored(train(grams, frequency), "language-model"))
-    measured = stored(score(held.filter("part < 0"), bits, parts), "measured")
+    # In buckets, the texts stay where they are when their bits come back.
+    table = f"text_blocks_{uuid4().hex}"
+    pieces(docs, numbers, byte_mix(docs, numbers, frequency), parts).write.bucketBy(
+        max(parts // 2, int(counts.sum()) >> 26), "block").option("path", scratch_path(spark, table)).saveAsTable(table)
+    try:
+        held = spark.table(table)
+        grams = held.filter("part >= 0")
+        bits = look_up(grams, stored(train(grams, frequency), "language-model"))
+        measured = stored(score(held.filter("part < 0"), bits, parts), "measured")
+    finally:
+        spark.sql(f"DROP TABLE {table}")
     rows = measured.withColumn("base_failed", fails(F.col("n_words"), F.col("n_repeat_words")))
-    bands = usual(rows.filter("NOT base_failed"), "bits_per_byte", SPREADS)
+    bands = usual(rows.filter("NOT base_failed"), "bits_per_byte", *KEPT)
     within = F.col("bits_per_byte").between(F.col("low"), F.col("high"))
     # There are never more bands than a broadcast can hold.
     return rows.join(F.broadcast(bands), "language", "left").select(

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Callable
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,10 +95,68 @@ def test_a_large_language_leaves_the_model_of_a_small_one_whole(spark, monkeypat
     large = frame(spark, [(1000 + k, LONG) for k in range(40)])
     bits = lambda docs: {r["doc_id"]: r["bits_per_byte"] for r in perplexity.judged(docs).filter("doc_id < 1000").collect()}
     alone = bits(small)
-    monkeypatch.setattr(perplexity, "RANGE_KEYS", 5000, raising=False)
+    monkeypatch.setattr(perplexity, "PART_BYTES", 1 << 16)
     assert bits(small.union(large)) == pytest.approx(alone, rel=1e-5)
 
 
+def plain_bits(learned: list[bytes], frequency) -> Callable[[bytes], float]:
+    """Modified Kneser-Ney with dictionaries: the bits of the last byte of an n-gram."""
+    levels = {6: {}}
+    for k, text in enumerate(learned):
+        for i in range(len(text) - 5):
+            n, held = levels[6].get(text[i:i + 6], (0, set()))
+            levels[6][text[i:i + 6]] = n + 1, held | {k}
+    for order in (5, 4, 3):
+        levels[order] = {}
+        for gram, (_, held) in levels[order + 1].items():
+            n, before = levels[order].get(gram[1:], (0, set()))
+            levels[order][gram[1:]] = n + 1, before | held
+    few, contexts = Counter(), defaultdict(list)
+    for order, grams in levels.items():
+        for gram, (n, held) in grams.items():
+            contexts[gram[:-1]].append(gram)
+            few[order, gram[-3:-1], n] += len(held) > 1
+
+    def cut(gram: bytes) -> float:
+        n, held = levels[len(gram)][gram]
+        if len(held) == 1:
+            return n
+        k = min(n, 3)
+        n1, n2, low, high = (few[len(gram), gram[-3:-1], x] for x in (1, 2, k, k + 1))
+        found = k - (k + 1) * n1 / (n1 + 2 * n2) * high / low if n1 + n2 and low else 0
+        return found if found > 0 else k / 2
+
+    def p(gram: bytes) -> float:
+        if len(gram) < 3:
+            return frequency[gram[-1]]
+        after = contexts[gram[:-1]]
+        if not after:
+            return p(gram[1:])
+        total = sum(levels[len(gram)][g][0] for g in after)
+        own = levels[len(gram)][gram][0] - cut(gram) if gram in after else 0
+        return own / total + sum(map(cut, after)) / total * p(gram[1:])
+
+    return lambda gram: -math.log2(p(gram))
+
+
+def test_bits_equal_a_plain_model(spark, tmp_path):
+    texts = [prose(400 + k, 150) for k in range(6)] + [prose(500, 10), "abc", None]
+    assert len({zlib.crc32(t.encode()) % perplexity.MOST_OWNERS for t in texts[:6]}) == 6
+    docs, numbers = frame(spark, enumerate(texts)).repartition(2), {"en": 1}
+    counts = perplexity.count_bytes(docs, numbers) + 1.0
+    frequency = counts / counts.sum(axis=1, keepdims=True)
+    anything = perplexity.ByteMix(-np.log2(frequency), np.full(2, -np.inf), np.full(2, np.inf))
+    perplexity.pieces(docs, numbers, anything, 64).write.parquet(str(tmp_path / "pieces"))
+    held = spark.read.parquet(str(tmp_path / "pieces"))
+    grams = held.filter("part >= 0")
+    bits = perplexity.look_up(grams, perplexity.train(grams, frequency))
+    found = {r["doc_id"]: r["bits_per_byte"] for r in perplexity.score(held.filter("part < 0"), bits, 64).collect()}
+    plain = plain_bits([t.encode() for t in texts[:6]], frequency[1])
+    for k, text in enumerate(texts):
+        each = [plain(text.encode()[i:i + 6]) for i in range(len(text or "") - 5)]
+        assert found[k] == (pytest.approx(sum(each) / len(each), rel=1e-3) if each else None)
+
+
 def test_junk_is_rejected_by_its_perplexity(spark):
     # The junk is made up for the test: symbols after every word, and letters in random order.
     texts = {k: prose(300 + k, 80) for k in range(300)}
