@@ -355,7 +355,7 @@ def look_up(grams: DataFrame, model: DataFrame) -> DataFrame:
     return in_parts(both).mapInArrow(run, "block long, part int, size long, bits binary")
 
 
-def score(texts: DataFrame, bits: DataFrame, parts: int) -> DataFrame:
+def score(texts: DataFrame, bits: DataFrame, parts: int, buckets: int) -> DataFrame:
     """(doc_id, language, measures, bits_per_byte) of every row; NULL bits for a text shorter than ``ORDER`` bytes."""
     def scored(stream: bytes, found: list[dict]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -380,7 +380,8 @@ def score(texts: DataFrame, bits: DataFrame, parts: int) -> DataFrame:
             for k in range(len(batch)):
                 yield from scored(batch.column("texts")[k].as_py(), batch.column("found")[k].as_py() or [])
 
-    found = bits.groupBy("block").agg(F.collect_list(F.struct("part", "size", "bits")).alias("found"))
+    # In as many partitions as the texts have buckets, so that the bits move once.
+    found = bits.repartition(buckets, "block").groupBy("block").agg(F.collect_list(F.struct("part", "size", "bits")).alias("found"))
     # Never a broadcast: the bits grow with the corpus, and Spark can't tell their size beforehand.
     return texts.join(found.hint("merge"), "block", "left").select("texts", "found").mapInArrow(
         run, f"doc_id long, language long, {', '.join(f'{m} long' for m in MEASURES)}, bits_per_byte double")
@@ -407,14 +408,14 @@ def judged(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(path)
 
     # In buckets, the texts stay where they are when their bits come back.
-    table = f"text_blocks_{uuid4().hex}"
+    table, buckets = f"text_blocks_{uuid4().hex}", max(parts // 2, int(counts.sum()) >> 26)
     pieces(docs, numbers, byte_mix(docs, numbers, frequency), parts).write.bucketBy(
-        max(parts // 2, int(counts.sum()) >> 26), "block").option("path", scratch_path(spark, table)).saveAsTable(table)
+        buckets, "block").option("path", scratch_path(spark, table)).saveAsTable(table)
     try:
         held = spark.table(table)
         grams = held.filter("part >= 0")
         bits = look_up(grams, stored(train(grams, frequency), "language-model"))
-        measured = stored(score(held.filter("part < 0"), bits, parts), "measured")
+        measured = stored(score(held.filter("part < 0"), bits, parts, buckets), "measured")
     finally:
         spark.sql(f"DROP TABLE {table}")
     rows = measured.withColumn("base_failed", fails(F.col("n_words"), F.col("n_repeat_words")))

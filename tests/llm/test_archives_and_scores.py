@@ -150,7 +150,7 @@ def test_bits_equal_a_plain_model(spark, tmp_path):
     held = spark.read.parquet(str(tmp_path / "pieces"))
     grams = held.filter("part >= 0")
     bits = perplexity.look_up(grams, perplexity.train(grams, frequency))
-    found = {r["doc_id"]: r["bits_per_byte"] for r in perplexity.score(held.filter("part < 0"), bits, 64).collect()}
+    found = {r["doc_id"]: r["bits_per_byte"] for r in perplexity.score(held.filter("part < 0"), bits, 64, 4).collect()}
     plain = plain_bits([t.encode() for t in texts[:6]], frequency[1])
     for k, text in enumerate(texts):
         each = [plain(text.encode()[i:i + 6]) for i in range(len(text or "") - 5)]
