@@ -35,6 +35,13 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def numbered(spark: SparkSession, root: str, kind: str) -> dict[int, str]:
+    """Folders named ``<kind>=<n>`` below ``root``, by their number."""
+    fs, hroot, _ = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(hroot)] if fs.exists(hroot) else []
+    return {int(m.group(1)): f"{root}/{name}" for name in names if (m := re.match(rf"^{kind}=(\d+)$", name))}
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version}"
 

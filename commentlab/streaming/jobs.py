@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlab.functions.columns import is_toxic, utc_hour
-from commentlab.operators import clean, labels, votes
+from commentlab.operators import clean, labels, thread_updates, votes
 from commentlab.plans import prepare, scoring
-from commentlab.sources import csv_lines
+from commentlab.sources import change_log, csv_lines
 from commentlab.plans.report import path_exists
 from commentlab.sources.tables import stream_table
 
@@ -170,3 +170,27 @@ def ingest_csv_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
 
     run_until_caught_up(stream.writeStream.foreachBatch(ingest_batch), checkpoint)
     return spark.read.parquet(records_dir).drop("batch")
+
+
+def thread_toxicity_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Comments and toxic comments per reply thread, current after every batch.
+
+    A reply may come before its parent: it heads a thread of its own until the
+    parent joins the two. ``<sink>/comments`` logs what is known of each comment
+    and ``<sink>/threads`` the differences in each thread's counts, so a batch
+    writes only what it changes, and repeating it changes nothing more.
+    """
+    comments = change_log.ChangeLog(spark, _join(sink, "comments"), thread_updates.COMMENTS, change_log.newest_by("id"))
+    threads = change_log.ChangeLog(spark, _join(sink, "threads"), thread_updates.THREADS,
+                                   change_log.summed_by("root_id"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        comments.compact(batch_id)
+        threads.compact(batch_id)
+        arrived = thread_updates.stored(thread_updates.arrivals(batch))
+        changes = comments.write(thread_updates.changed_comments(comments.read(batch_id), arrived), batch_id)
+        threads.write(thread_updates.changed_threads(changes), batch_id)
+
+    run_until_caught_up(stream_table(spark, source, max_files_per_trigger).writeStream.foreachBatch(update), checkpoint)
+    return threads.read().filter("n_comments > 0")
