@@ -42,3 +42,8 @@ def approx_target_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publication_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and toxic comments per publication and posting day."""
     return analytics.publication_daily_trend(comment_rows(spark, data_dir))
+
+
+def reply_toxicity_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxic share of the replies to toxic and to harmless comments, per publication."""
+    return analytics.reply_toxicity_by_parent(comment_rows(spark, data_dir))

@@ -15,6 +15,7 @@ from commentlab.functions.columns import ALL_IDENTITY_COLUMNS, utc_date
 from commentlab.operators.clean import filter_valid
 from commentlab.operators.comments import comments_per_id
 from commentlab.operators.text import exploded_tokens, stop_free_tokens
+from commentlab.operators.threads import thread_nodes
 
 
 def _share(num: str, den: str):
@@ -143,3 +144,19 @@ def publication_daily_trend(comment_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_comments"),
                  F.sum("toxic").cast("bigint").alias("n_toxic"))
             .withColumn("toxic_share", _share("n_toxic", "n_comments")))
+
+
+def reply_toxicity_by_parent(comment_rows: DataFrame) -> DataFrame:
+    """How often replies are toxic, per publication and by whether their parent is toxic.
+
+    A reply whose parent is no valid comment, or the reply itself, is left out.
+    """
+    valid = filter_valid(comment_rows.select("id", "target", "comment_text", "publication_id",
+                                             "toxicity_annotator_count"))
+    found = comments_per_id(valid, identities=[]).select("id", "toxic", "publication_id")
+    parents = thread_nodes(comment_rows.select("id", "parent_id")).filter("parent_id != id")
+    answered = found.select(F.col("id").alias("parent_id"), F.col("toxic").alias("parent_toxic"))
+    replies = found.join(parents, "id").join(answered, "parent_id")
+    return (replies.groupBy("publication_id", "parent_toxic")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_replies"), F.sum("toxic").cast("bigint").alias("n_toxic"))
+            .withColumn("toxic_share", _share("n_toxic", "n_replies")))
