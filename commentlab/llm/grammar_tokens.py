@@ -37,48 +37,85 @@ from commentlab.llm.tokens import word_bpe
 
 #: Bytes of text per shard.
 SHARD_BYTES = 4 << 20
-#: A pair is replaced while it makes up at least this share of a shard's symbols.
-LEAST_SHARE = 1 / 4000
+#: A pair is replaced while a shard holds it this often. Rules for rarer pairs take more room than they save.
+LEAST_COUNT = 16
 
 SHARDS = ("part int, shard int, start long, n_ids long, doc_ids array<long>, symbols_at array<long>, "
           "symbols binary, rules binary, spans binary, base int")
 
 
+def _grouped(pairs: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in ascending order, and where each one was; equal pairs keep their order."""
+    width = len(pairs).bit_length()
+    if bits + width > 64:  # a shard with one enormous text
+        order = np.argsort(pairs, kind="stable")
+        return pairs[order], order
+    # Sorting plain numbers that carry their place is several times faster than argsort.
+    tagged = np.sort(pairs << np.uint64(width) | np.arange(len(pairs), dtype=np.uint64))
+    return tagged >> np.uint64(width), (tagged & np.uint64((1 << width) - 1)).astype(np.int64)
+
+
+def _compatible(parts: np.ndarray) -> list[int]:
+    """Pairs to replace in one turn, earlier ones first: none shares a symbol with another's other side."""
+    side: dict[int, str] = {}
+    chosen = []
+    for k, (left, right) in enumerate(parts.tolist()):
+        if left == right:
+            fits = left not in side
+            roles = {left: "both"}
+        else:
+            fits = side.get(left, "left") == "left" and side.get(right, "right") == "right"
+            roles = {left: "left", right: "right"}
+        if fits:
+            side |= roles
+            chosen.append(k)
+    return chosen
+
+
 def compress(ids: np.ndarray, last: np.ndarray, base: int,
-             least_share: float = LEAST_SHARE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+             least_count: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair over one shard. ``last`` marks each document's last id.
 
-    Returns (symbols, their ``last`` marks, rules, spans). Each round counts
-    all pairs and replaces the frequent ones that cannot overlap: no symbol is
-    the left part of one of them and the right part of another.
+    Returns (symbols, their ``last`` marks, rules, spans). Each turn replaces
+    frequent pairs, the most frequent first, until none is left. A rare pair
+    never becomes frequent again, so later turns count only pairs that were
+    frequent before or hold a new symbol.
     """
-    symbols, rules, spans = ids.astype(np.uint64), [], np.ones(base, dtype=np.int64)
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        pairs[last[:-1]] = 0  # no pair: no rule is made of two zeros across documents
-        kinds, counts = np.unique(pairs[pairs != 0], return_counts=True)
-        least = max(4, int(least_share * len(symbols)))
-        kinds, counts = kinds[counts >= least], counts[counts >= least]
-        role: dict[int, int] = {}
-        chosen = []
-        for pair in kinds[np.argsort(-counts, kind="stable")].tolist():
-            left, right = pair >> 32, pair & 0xFFFFFFFF
-            if left != right and role.get(left, 0) == 0 and role.get(right, 1) == 1:
-                role[left], role[right] = 0, 1
-                chosen.append(pair)
+    symbols, last, rules, spans = ids.astype(np.uint64), last.copy(), [], np.ones(base, dtype=np.int64)
+    counted = ~last  # positions whose pair may be frequent
+    while True:
+        at = np.flatnonzero(counted)
+        bits = len(spans).bit_length()
+        pairs, order = _grouped(symbols[at] << np.uint64(bits) | symbols[at + 1], 2 * bits)
+        at = at[order]
+        firsts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+        counts = np.diff(firsts, append=len(pairs))
+        frequent = np.flatnonzero(counts >= least_count)
+        frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
+        kinds = pairs[firsts[frequent]]
+        parts = np.column_stack([kinds >> np.uint64(bits), kinds & np.uint64((1 << bits) - 1)]).astype(np.int64)
+        chosen = _compatible(parts)
         if not chosen:
             break
-        chosen = np.array(sorted(chosen), dtype=np.uint64)
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        at = np.flatnonzero(chosen[rule] == pairs)
-        parts = np.column_stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)]).astype(np.int64)
-        symbols[at] = (len(spans) + rule[at]).astype(np.uint64)
-        last[at] = last[at + 1]
+        names = np.zeros(len(counts), dtype=np.uint64)
+        names[frequent[chosen]] = np.arange(len(spans), len(spans) + len(chosen))
+        rules.append(parts[chosen])
+        spans = np.concatenate([spans, spans[parts[chosen]].sum(axis=1)])
+
+        counted[:] = False
+        counted[at[np.repeat(counts >= least_count, counts)]] = True
+        made = np.repeat(names, counts)
+        at, made = at[made > 0], made[made > 0]
+        # In a run of one symbol, pairs overlap: every second one is replaced.
+        place, overlaps = np.arange(len(at)), np.diff(at, prepend=-2) == 1
+        apart = (place - np.maximum.accumulate(np.where(overlaps, 0, place))) % 2 == 0
+        at, made = at[apart], made[apart]
+        symbols[at], last[at] = made, last[at + 1]
+        counted[at] = counted[at - 1] = True
+        counted &= ~last
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
-        rules.append(parts)
-        spans = np.concatenate([spans, spans[parts].sum(axis=1)])
+        symbols, last, counted = symbols[keep], last[keep], counted[keep]
     table = np.concatenate(rules) if rules else np.zeros((0, 2), dtype=np.int64)
     return symbols.astype("<u4"), last, table.astype("<u4"), spans[base:].astype("<u4")
 

@@ -79,3 +79,17 @@ def test_grammar_round_trip(ids):
     last[[2, -1]] = True
     symbols, _, rules, spans = grammar_tokens.compress(np.array(ids), last, 10, 0)
     assert grammar_tokens.expand(symbols, rules, spans, 10)[0].tolist() == ids
+
+
+def test_grammar_replaces_every_frequent_pair():
+    rng = np.random.default_rng(3)
+    for n, kinds, ends in ((100_000, 1, 0), (1, 1, 0), (20_000, 3, 0.01), (20_000, 40, 0.2)):
+        ids, last = rng.integers(0, kinds, n), rng.random(n) < ends
+        last[-1] = True
+        symbols, closes, rules, spans = grammar_tokens.compress(ids, last, 50)
+        again, counts = grammar_tokens.expand(symbols, rules, spans, 50)
+        assert (again == ids).all() and (np.cumsum(counts)[closes] - 1 == np.flatnonzero(last)).all()
+        pairs = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
+        _, held = np.unique(pairs[~closes[:-1] & (symbols[:-1] != symbols[1:])], return_counts=True)
+        assert held.max(initial=0) < grammar_tokens.LEAST_COUNT
+        assert kinds > 1 or len(symbols) < 2 * grammar_tokens.LEAST_COUNT
