@@ -6,9 +6,11 @@ word or so. A window is known by its token ids alone, and text repeats its
 words, so a worker aligns each pair of id tuples once and looks it up from then
 on. The links between ids are then counted over the whole corpus.
 
-Documents are handled in blocks. A block is stored with its different links and
-with how often each document uses each window. Only the links, not the
+Documents are handled in blocks. A block numbers its different links, and each
+document is stored with the numbers of its own. Only the links, not the
 documents, take part in the count, and the counts come back to each block once.
+A stored row is one document or one link, so that readers never hold more than
+some documents at a time, however many blocks a file has.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -40,8 +43,22 @@ SPACE_MARK = "▁"
 #: What follows an id in the text form of groups: more ids, the other side, the next group.
 SIGNS = b",|;"
 
-DOCUMENTS = "array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string>>"
-BLOCKS = f"block long, documents {DOCUMENTS}, links array<struct<a: int, b: int, docs: long>>, uses binary, windows binary"
+#: A stored row: a document, or a link of its block, which alone has a number ``at``.
+STORED = pa.schema({
+    "block": pa.int64(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(),
+    "n_links": pa.int64(), "groups_sha256": pa.string(), "links": pa.binary(), "at": pa.int32(), "a": pa.int32(),
+    "b": pa.int32(), "docs": pa.int64()})
+STORED_DDL = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+              "links binary, at int, a int, b int, docs long")
+DOCUMENT = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+
+
+def stored_rows(block: int, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of ``STORED``; columns not given are NULL."""
+    n = len(next(iter(columns.values())))
+    columns["block"] = pa.array(np.full(n, block))
+    return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in STORED],
+                                      schema=STORED)
 
 
 class PlainByteBpe(ByteBpe):
@@ -226,38 +243,47 @@ class Block:
         self.columns.append(pa.RecordBatch.from_arrays(
             [doc_ids, *(pa.array(np.where(bad, 0, n)) for n in counts), pa.array(total(aligner.n_groups)),
              pa.array(total(aligner.n_links)), pa.array(digests, pa.string())],
-            names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]))
+            names=DOCUMENT))
         kept = ~bad[of]
         cells, times = np.unique((self.rows + of[kept]) << 32 | windows[kept], return_counts=True)
         self.uses.append(tuple(x.astype(np.int32) for x in (cells >> 32, cells & 0xFFFFFFFF, times)))
         self.rows, self.size = self.rows + len(texts), self.size + len(texts.data)
 
-    def written(self, aligner: Aligner) -> pa.RecordBatch:
-        """The block as one row of ``BLOCKS``; windows and links are numbered within it."""
+    def written(self, aligner: Aligner) -> Iterator[pa.RecordBatch]:
+        """The block's documents and its links as rows of ``STORED``.
+
+        A document holds the number of each different link and how often it has it.
+        """
         docs, windows, times = (np.concatenate([u[k] for u in self.uses]) for k in range(3))
         self.uses = []
         used, window = np.unique(windows, return_inverse=True)
         sizes = aligner.n_links[used]
         codes, link = np.unique(aligner.links[ranges(aligner.first_link[used], sizes)], return_inverse=True)
         first, held = np.cumsum(sizes) - sizes, np.zeros(len(codes), dtype=np.int64)
-        edges = np.searchsorted(docs, np.arange(0, self.rows + COUNT_DOCS, COUNT_DOCS)).tolist()
-        for a, b in zip(edges, edges[1:]):
+        table = pa.Table.from_batches(self.columns)
+        for low in range(0, self.rows, COUNT_DOCS):
+            n = min(COUNT_DOCS, self.rows - low)
+            a, b = np.searchsorted(docs, [low, low + n])
             w = window[a:b]
-            cells = np.repeat(docs[a:b].astype(np.int64), sizes[w]) * len(codes) + link[ranges(first[w], sizes[w])]
-            held += np.bincount(np.unique(cells) % max(len(codes), 1), minlength=len(codes))
-        table = pa.Table.from_batches(self.columns).combine_chunks().to_struct_array().combine_chunks()
-        links = pa.StructArray.from_arrays(
-            [pa.array((codes >> 32).astype(np.int32)), pa.array((codes & 0xFFFFFFFF).astype(np.int32)), pa.array(held)],
-            names=["a", "b", "docs"])
-        whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-        packed = lambda *arrays: pa.array([np.concatenate([x.astype("<i4") for x in arrays]).tobytes()], pa.binary())
-        return pa.RecordBatch.from_arrays(
-            [pa.array([self.number]), whole(table), whole(links), packed(docs, window, times),
-             packed(np.array([len(sizes)]), sizes, link)], names=["block", "documents", "links", "uses", "windows"])
+            cells = np.repeat(docs[a:b].astype(np.int64) - low, sizes[w]) * len(codes) + link[ranges(first[w], sizes[w])]
+            order = np.argsort(cells)
+            cells, weights = cells[order], np.repeat(times[a:b], sizes[w])[order]
+            opens = np.flatnonzero(np.diff(cells, prepend=-1))
+            cells = cells[opens]
+            own = cells % max(len(codes), 1)
+            held += np.bincount(own, minlength=len(codes))
+            pairs = np.stack([own, np.add.reduceat(weights, opens) if len(opens) else own], axis=1).astype("<i4")
+            edges = pairs.itemsize * 2 * np.searchsorted(cells, np.arange(n + 1) * len(codes))
+            packed = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(pairs)])
+            part = table.slice(low, n).combine_chunks().to_batches()[0]
+            yield stored_rows(self.number, links=packed, **dict(zip(DOCUMENT, part.columns)))
+        if len(codes):
+            yield stored_rows(self.number, at=pa.array(np.arange(len(codes), dtype=np.int32)), docs=pa.array(held),
+                              a=pa.array((codes >> 32).astype(np.int32)), b=pa.array((codes & 0xFFFFFFFF).astype(np.int32)))
 
 
 def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """Blocks of aligned documents, see ``BLOCKS``."""
+    """Blocks of aligned documents, see ``STORED``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = Aligner(byte_file, piece_file), TaskContext.get().partitionId() << 32
         block = Block(number)
@@ -265,23 +291,37 @@ def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
             for first, texts in blocks(batch.column(1), STEP_BYTES):
                 block.add(aligner, batch.column(0).slice(first, len(texts)), texts)
                 if block.size >= BLOCK_BYTES:
-                    yield block.written(aligner)
+                    yield from block.written(aligner)
                     block = Block(block.number + 1)
                     if len(aligner.shown) > MOST_WINDOWS:
                         aligner.forget()
         if block.rows:
-            yield block.written(aligner)
+            yield from block.written(aligner)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, BLOCKS)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, STORED_DDL)
 
 
-def link_counts(blocks_: DataFrame) -> DataFrame:
+def link_counts(links: DataFrame) -> DataFrame:
     """(a, b, n, best): the documents that hold each link, and whether no other link of ``a`` has more."""
-    counts = blocks_.select(F.inline("links")).groupBy("a", "b").agg(F.sum("docs").alias("n"))
+    counts = links.groupBy("a", "b").agg(F.sum("docs").alias("n"))
     return counts.join(counts.groupBy("a").agg(F.max("n").alias("most")), "a").select(
         "a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
+def with_sums(documents: pa.Table, counts: pa.Table) -> pa.Table:
+    """The documents of one block with the sums over their links, given (at, n, best) of every link of the block."""
+    packed = documents["links"].combine_chunks()
+    edges = np.concatenate(([0], np.cumsum(pc.binary_length(packed).to_numpy()))) // 8
+    link, times = np.frombuffer(b"".join(packed.to_pylist()), "<i4").reshape(-1, 2).T
+    documents = documents.select(DOCUMENT)
+    for name, column in (("n_best", "best"), ("count_sum", "n")):
+        value = np.zeros(len(counts), dtype=np.int64)
+        value[counts["at"].to_numpy()] = counts[column].to_numpy()
+        total = np.concatenate(([0], np.cumsum(value[link] * times)))
+        documents = documents.append_column(name, pa.array(np.diff(total[edges])))
+    return documents
+
+
 def aligned(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) of every row.
 
@@ -296,31 +336,7 @@ def aligned(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "alignment")
     aligned_blocks(docs, byte_file, piece_file).write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
-    links = stored.select("block", F.posexplode("links").alias("at", "link")).select("block", "at", "link.a", "link.b")
-    # Never more than the different links of one block.
-    found = links.join(link_counts(stored), ["a", "b"]).groupBy("block").agg(
-        F.collect_list(F.struct("at", "n", "best")).alias("counts"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                documents = pa.RecordBatch.from_struct_array(batch.column(0)[k].values)
-                docs, window, times = np.frombuffer(batch.column(1)[k].as_buffer(), "<i4").reshape(3, -1)
-                packed = np.frombuffer(batch.column(2)[k].as_buffer(), "<i4")
-                sizes, link = packed[1:1 + packed[0]], packed[1 + packed[0]:]
-                of = np.repeat(np.arange(len(sizes)), sizes)
-                sums = []
-                counts = pa.RecordBatch.from_struct_array(batch.column(3)[k].values) if batch.column(3)[k].is_valid else None
-                for name in ("best", "n"):
-                    value = np.zeros(int(link.max(initial=-1)) + 1, dtype=np.int64)
-                    if counts:
-                        value[counts["at"].to_numpy()] = counts[name].to_numpy(zero_copy_only=False)
-                    per_window = np.zeros(len(sizes), dtype=np.int64)
-                    np.add.at(per_window, of, value[link])
-                    total = np.zeros(len(documents), dtype=np.int64)
-                    np.add.at(total, docs, per_window[window] * times)
-                    sums.append(pa.array(total))
-                yield pa.RecordBatch.from_arrays([*documents.columns, *sums], names=[*documents.schema.names, "n_best", "count_sum"])
-
-    return stored.join(found, "block", "left").select("documents", "uses", "windows", "counts").mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")
+    documents, links = stored.filter("at IS NULL"), stored.filter("at IS NOT NULL").select("block", "at", "a", "b", "docs")
+    counts = links.join(link_counts(links), ["a", "b"]).select(F.col("block").alias("of_block"), "at", "n", "best")
+    return documents.select("block", *DOCUMENT, "links").groupBy("block").cogroup(counts.groupBy("of_block")).applyInArrow(
+        with_sums, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")

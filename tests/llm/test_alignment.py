@@ -77,3 +77,12 @@ def test_odd_tables(docs, repeated, empty, tokenizers):
         [(1, True), (1, True), (None, True), (None, True), (2, False), (2, False), (3, True)], key=str)
     assert alignment.aligned(empty, *files).count() == 0
     assert alignment.aligned(docs, *files).filter("n_groups > 60000").count() == 1
+
+
+def test_stored_rows_do_not_grow_with_their_block(spark, tokenizers):
+    """Readers load many rows at once, so none may hold more than one document."""
+    texts = {k: prose(k, 300) for k in range(60)}
+    rows = alignment.aligned_blocks(frame(spark, texts.items()).coalesce(1), *(os.path.join(tokenizers, f) for f in FILES)).collect()
+    documents = [r for r in rows if r["at"] is None]
+    assert len({r["block"] for r in rows}) == 1 and sorted(r["doc_id"] for r in documents) == sorted(texts)
+    assert max(len(r["links"]) for r in documents) < 5 * max(map(len, texts.values()))
