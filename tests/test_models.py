@@ -202,3 +202,14 @@ def test_lower_casing_does_not_depend_on_the_locale(spark):
     finally:
         locale.setDefault(before)
     assert out[0] == out[1]
+
+
+@pytest.mark.parametrize("build", [modeling.modelling_table, modeling.tuning_table])
+def test_no_partition_holds_more_rows_than_a_forest_task_can_read(spark, monkeypatch, build):
+    monkeypatch.setattr(modeling, "ROWS_PER_PARTITION", 50)
+    rows = spark.range(0, 1000, 1, 2).select("id", F.lit("some words").alias("comment_text"))
+    table = build(rows)
+    sizes = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 60
+    assert table.select("id").distinct().count() == 1000
+    table.unpersist()
