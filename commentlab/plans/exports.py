@@ -22,8 +22,8 @@ def _value(name: str) -> Column:
 
 def number_or_null(value: Column) -> Column:
     """The number a value spells, blanks around it aside; NULL for absent values and junk."""
-    bare = F.regexp_replace(value, r"^\s+|\s+$", "")
-    return F.when(bare.rlike(NUMBER), bare.try_cast("double"))
+    # The cast itself ignores blanks at both ends.
+    return F.when(value.rlike(rf"^\s*{NUMBER[1:-1]}\s*$"), value.try_cast("double"))
 
 
 def score(value: Column) -> Column:
@@ -31,14 +31,15 @@ def score(value: Column) -> Column:
     return F.when(value.isNull(), F.lit(0.0)).otherwise(F.coalesce(number_or_null(value), F.lit(float("-inf"))))
 
 
-def label_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def label_exports(lines: DataFrame, cache: list | None = None) -> tuple[DataFrame, DataFrame]:
     """(labelled records, malformed records) of export lines.
 
     Labelled are the records with a text, a target and an id that begins with a
     digit. No value rejects a record; only an open quote or a wrong field count
-    does. Text and id keep their exact characters.
+    does. Text and id keep their exact characters. ``cache`` is for
+    ``csv_lines.record_values``.
     """
-    records, bad = csv_lines.record_values(lines)
+    records, bad = csv_lines.record_values(lines, cache=cache)
     scores = [*TYPE_COLUMNS, *TOPIC_COLUMNS]
     values = records.select("file_name", "line_no", *(_value(c).alias(c) for c in ("id", "target", "comment_text")),
                             *(score(_value(c)).alias(c) for c in scores))

@@ -103,3 +103,26 @@ def test_export_jobs(spark, small_dir, tmp_path):
     assert len({r.n_test for r in metrics}) == 1 and all(math.isclose(r.weighted_recall, r.accuracy) for r in metrics)
     with pytest.raises(FileExistsError):
         ingest.compare_models_from_csv(spark, small_dir, str(tmp_path / "report"))
+
+
+def test_lines_are_read_once_for_labels_and_malformed_records(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up export with one record that lacks fields.
+    text = ["id,target,comment_text,insult", '1,0.7,"well, no", 0.9 ', "2,0.1", "3,n/a,fine,NaN"]
+    lines = spark.createDataFrame([("f", k + 1, line) for k, line in enumerate(text)], "file_name string, line_no long, line string")
+    cached = []
+    labelled, bad = exports.label_exports(lines.mapInArrow(counted, lines.schema), cached)
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "field_count")]
+    before = read.value
+    rows = {r.id: r for r in labelled.collect()}
+    assert read.value == before > 0
+    assert (rows["1"].target, rows["1"].comment_text, rows["1"].toxicity_type) == (1, "well, no", "insult")
+    assert (rows["3"].target, rows["3"].toxicity_type) == (1, "insult")
+    for df in cached:
+        df.unpersist()
